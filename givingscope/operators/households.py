@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions.numeric import MONEY
+from givingscope.functions.rows import one_row
 
 # Above this many keyword rules the substring match runs as an equi-join on name
 # substrings instead of testing every rule against every name.
@@ -62,9 +63,12 @@ def _rules_by_substrings(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """Every substring of each name with a length some keyword has, equi-joined to the
     keywords: no rule list is broadcast, work grows with names x keyword lengths."""
     r = rules.select(F.col("rule_no").alias("_rule"), F.col("keyword").alias("_kw"), "city", "state", "country")
-    lengths = r.select(F.length("_kw").alias("_len")).where(F.col("_len") > 0).distinct()
+    # The distinct keyword lengths (at most the longest keyword's length) as one array.
+    lengths = one_row(
+        r.select(F.length("_kw").alias("_len")).where(F.col("_len") > 0).agg(F.collect_set("_len").alias("lens"))
+    )["lens"]
     p = profiles.select(F.col("family_name").alias("_name")).where(F.col("_name").isNotNull()).distinct()
-    with_len = p.crossJoin(F.broadcast(lengths)).where(F.length("_name") >= F.col("_len"))
+    with_len = p.select("_name", F.explode(lengths).alias("_len")).where(F.length("_name") >= F.col("_len"))
     subs = with_len.select(
         "_name",
         F.explode(F.sequence(F.lit(1), F.length("_name") - F.col("_len") + 1)).alias("_at"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from givingscope.functions.rows import one_row
 from givingscope.functions.text import is_blank
 
 
@@ -120,9 +121,9 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: all rows and distinct rows (nulls equal to nulls)."""
     out = None
     for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).crossJoin(
-            df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct_rows = one_row(df.distinct().agg(F.count(F.lit(1)).alias("n")))["n"]
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", distinct_rows.alias("distinct_rows")
         )
-        part = part.select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")
         out = part if out is None else out.unionByName(part)
     return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from givingscope.functions import dates
 from givingscope.functions.numeric import MONEY, exact_mean, exact_sum
+from givingscope.functions.rows import one_row
 from givingscope.functions.scoring import SEGMENTS
 
 STATES = ["AZ", "TX", "CO"]
@@ -109,17 +110,18 @@ def segment_overview(seg: DataFrame) -> DataFrame:
 def segment_share(overview: DataFrame) -> DataFrame:
     """Each segment's share of donors and of total monetary (fractions).
 
-    Totals are one global row broadcast to the (few) segment rows.
+    Totals are one global row read as a scalar subquery by the (few) segment rows.
     """
-    totals = overview.agg(
-        F.sum("donors").alias("_donors"), F.sum(F.col("monetary").cast(MONEY)).cast("double").alias("_monetary")
+    totals = one_row(
+        overview.agg(
+            F.sum("donors").alias("donors"), F.sum(F.col("monetary").cast(MONEY)).cast("double").alias("monetary")
+        )
     )
-    joined = overview.crossJoin(F.broadcast(totals))
-    return joined.select(
+    return overview.select(
         "segment",
         "donors",
-        (F.col("donors") / F.col("_donors")).alias("donor_share"),
-        F.when(F.col("_monetary") != 0, F.col("monetary") / F.col("_monetary")).alias("volume_share"),
+        (F.col("donors") / totals["donors"]).alias("donor_share"),
+        F.when(totals["monetary"] != 0, F.col("monetary") / totals["monetary"]).alias("volume_share"),
     )
 
 
@@ -151,23 +153,21 @@ def kpi_summary(seg: DataFrame, positive_amounts: DataFrame) -> DataFrame:
         exact_sum("monetary").alias("total_donations"),
         F.count_if(F.col("segment") == "churned").alias("_churned"),
     )
-    median = positive_amounts.agg(F.median("amount").alias("median_gift"))
-    return figures.crossJoin(F.broadcast(median)).select(
+    median = one_row(positive_amounts.agg(F.median("amount").alias("median_gift")))
+    return figures.select(
         F.col("donors").cast("long"),
         F.col("monthly_donors").cast("long"),
         "total_donations",
-        "median_gift",
+        median["median_gift"].alias("median_gift"),
         F.when(F.col("monthly_donors") > 0, F.col("_churned") / F.col("monthly_donors")).alias("churn_rate"),
     )
 
 
 def recurring_share(base: DataFrame) -> DataFrame:
     """Donors and share per is_recurring value."""
-    total = base.agg(F.count(F.lit(1)).alias("_all"))
+    total = one_row(base.agg(F.count(F.lit(1)).alias("donors")))["donors"]
     counts = base.groupBy("is_recurring").agg(F.count(F.lit(1)).alias("donors"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "is_recurring", "donors", (F.col("donors") / F.col("_all")).alias("share")
-    )
+    return counts.select("is_recurring", "donors", (F.col("donors") / total).alias("share"))
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], columns: list) -> DataFrame:
@@ -199,11 +199,9 @@ def retention_by_cohort(typed: DataFrame) -> DataFrame:
     )
     active = g.distinct()
     cohort = active.groupBy("family_name").agg(F.min("year").alias("cohort_year"))
-    last_year = active.agg(F.max("year").alias("last_year"))
+    last_year = one_row(active.agg(F.max("year").alias("last_year")))["last_year"]
     sizes = cohort.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_donors"))
-    grid = sizes.crossJoin(F.broadcast(last_year)).select(
-        "cohort_year", "cohort_donors", F.explode(F.sequence("cohort_year", "last_year")).alias("year")
-    )
+    grid = sizes.select("cohort_year", "cohort_donors", F.explode(F.sequence("cohort_year", last_year)).alias("year"))
     counts = (
         active.join(cohort, "family_name")
         .groupBy("cohort_year", "year")

@@ -4,8 +4,8 @@ Monthly donors are scored: R from their silence against their own cadence, F and
 quartile bins of frequency and monetary computed over all monthly donors. Other donors
 are labelled one-time or recurring-not-monthly and get no scores.
 
-Scale: the quartile edges are one global aggregate whose result is a single row; it is
-joined to every donor as a broadcast of that one row, so scoring needs no shuffle. The
+Scale: the quartile edges are one global aggregate whose result is a single row; it
+reaches every donor as a scalar subquery (computed once), so scoring needs no shuffle. The
 exact quantile state holds the distinct values of a feature; ``approximate=True`` uses a
 fixed-size sketch instead (rank error at most 1/accuracy of the donor count).
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
+from givingscope.functions.rows import one_row
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000
@@ -65,14 +66,13 @@ def segment_donors(
     approximate: bool = False,
 ) -> DataFrame:
     """Behavioral features plus segment, r/f/m scores and the RFM string."""
-    edges = bins_row(features, approximate)
-    scored = features.crossJoin(F.broadcast(edges.select("frequency_q", "monetary_q")))
+    edges = one_row(bins_row(features, approximate).select("frequency_q", "monetary_q"))
     monthly = F.col("is_monthly")
-    fq, mq = F.col("frequency_q"), F.col("monetary_q")
+    fq, mq = edges["frequency_q"], edges["monetary_q"]
     r = F.when(monthly, scoring.r_score("recency", "median_recent_interval", churn_days, lapse_factor))
     f = F.when(monthly, scoring.quartile_score("frequency", fq[0], fq[1], fq[2]))
     m = F.when(monthly, scoring.quartile_score("monetary", mq[0], mq[1], mq[2]))
-    staged = scored.select(
+    staged = features.select(
         *features.columns,
         r.alias("r_score"),
         f.alias("f_score"),

@@ -3,8 +3,9 @@ density, per-donor outlier gifts, a proportion with its confidence interval, and
 box-plot figures.
 
 Every statistic is a grouped or global aggregate; per-row work stays in the executors.
-Where a small table meets a large one (a 200-point grid, three box-plot fences, one
-row of global figures) the small side has a fixed, proven size and is broadcast.
+Where a small table meets a large one (three box-plot fences, a few per-segment
+figures) the small side has a fixed, proven size and is broadcast; one row of global
+figures is read as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from givingscope.functions.rows import one_row
+
 HIST_BINS = 20
 KDE_POINTS = 200
 WHISKER = 1.5
@@ -43,25 +46,25 @@ def log_histogram(values: DataFrame, col: str = "x", bins: int = HIST_BINS) -> D
     appear, empty ones with 0. With all values equal, bin 0 holds them and density is null.
     """
     spark = values.sparkSession
-    bounds = values.agg(
-        F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")
-    ).select("lo", "n", ((F.col("hi") - F.col("lo")) / bins).alias("w"))
+    b = one_row(
+        values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).select(
+            "lo", "n", ((F.col("hi") - F.col("lo")) / bins).alias("w")
+        )
+    )
+    lo, n, w = b["lo"], b["n"], b["w"]
     x = F.col(col)
-    binned = values.where(x.isNotNull()).crossJoin(F.broadcast(bounds)).select(
-        F.when(F.col("w") > 0, F.least(F.floor((x - F.col("lo")) / F.col("w")), F.lit(bins - 1)))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("bin")
+    binned = values.where(x.isNotNull()).select(
+        F.when(w > 0, F.least(F.floor((x - lo) / w), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("gifts"))
-    grid = _grid(spark, bins).withColumnRenamed("point", "bin").crossJoin(F.broadcast(bounds)).where(F.col("n") > 0)
+    grid = _grid(spark, bins).withColumnRenamed("point", "bin").where(n > 0)
     out = grid.join(counts, "bin", "left")
     return out.select(
         "bin",
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
+        (lo + F.col("bin") * w).alias("lower"),
+        (lo + (F.col("bin") + 1) * w).alias("upper"),
         F.coalesce("gifts", F.lit(0)).cast("long").alias("gifts"),
-        F.when(F.col("w") > 0, F.coalesce("gifts", F.lit(0)) / (F.col("n") * F.col("w"))).alias("density"),
+        F.when(w > 0, F.coalesce("gifts", F.lit(0)) / (n * w)).alias("density"),
     )
 
 
@@ -71,12 +74,13 @@ def gaussian_kde(
     """Gaussian kernel density on an equally spaced grid, per ``group`` if given.
 
     Bandwidth h = s * n^(-1/5) (s the sample standard deviation); the grid runs from
-    min - 3h to max + 3h. Repeated values are collapsed to (value, count) first, then
-    crossed with the broadcast grid, so the work is distinct values x grid points.
+    min - 3h to max + 3h. Repeated values are collapsed to (value, count) first; each
+    distinct value then adds its kernel to every grid point of its group, generated
+    inside the task and summed by a partial aggregate, so only (group, point) partial
+    sums are shuffled. Work is distinct values x grid points; nothing is joined pairwise.
     Groups with fewer than 2 values or no spread get no rows. With ``scale_by_share``
     each group's curve is multiplied by its share of all values.
     """
-    spark = values.sparkSession
     keys = [group] if group else []
     x = F.col(col)
     clean = values.where(x.isNotNull())
@@ -87,32 +91,38 @@ def gaussian_kde(
         F.max(col).alias("hi"),
     )
     if scale_by_share:
-        total = clean.agg(F.count(F.lit(1)).alias("total"))
-        stats = stats.crossJoin(F.broadcast(total))
+        total = one_row(clean.agg(F.count(F.lit(1)).alias("total")))["total"]
     else:
-        stats = stats.withColumn("total", F.col("n"))
+        total = F.col("n")
     stats = (
         stats.where((F.col("n") >= 2) & (F.col("s") > 0))
+        .withColumn("total", total)
         .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
         .withColumn("start", F.col("lo") - 3 * F.col("h"))
         .withColumn("step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1))
-    )
-    grid = stats.crossJoin(_grid(spark, points)).select(
-        *keys, "point", (F.col("start") + F.col("point") * F.col("step")).alias("g"), "h", "n", "total"
+        .select(*keys, "n", "total", "h", "start", "step")
     )
     distinct = clean.groupBy(*keys, x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     if keys:
-        pairs = distinct.join(F.broadcast(grid), keys)
+        # One stats row per group (a handful of groups), joined on the group key.
+        with_stats = distinct.join(F.broadcast(stats), keys)
     else:
-        pairs = distinct.crossJoin(F.broadcast(grid))
-    kernel = F.col("c") * F.exp(-0.5 * F.pow((F.col("g") - F.col("v")) / F.col("h"), 2))
-    summed = pairs.groupBy(*keys, "point", "g", "h", "n", "total").agg(F.sum(kernel).alias("k"))
+        # A global aggregate: one row, or none after the filter (the subquery is then null).
+        st = one_row(stats)
+        with_stats = distinct.select("v", "c", *[st[c].alias(c) for c in ["n", "total", "h", "start", "step"]]).where(
+            F.col("h").isNotNull()
+        )
+    point = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    spread = with_stats.select(*keys, "v", "c", "n", "total", "h", "start", "step", point)
+    g = F.col("start") + F.col("point") * F.col("step")
+    kernel = F.col("c") * F.exp(-0.5 * F.pow((g - F.col("v")) / F.col("h"), 2))
+    summed = spread.groupBy(*keys, "point", "n", "total", "h", "start", "step").agg(F.sum(kernel).alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     share = F.col("n") / F.col("total")
     return summed.select(
         *keys,
         "point",
-        F.col("g").alias("log_amount"),
+        (F.col("start") + F.col("point") * F.col("step")).alias("log_amount"),
         (F.col("k") / norm * share).alias("density"),
     )
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from givingscope.functions.rows import one_row
+
 DONORS_STAGE = "donors_stage"
 TRANSACTIONS_STAGE = "transactions_stage"
 
@@ -73,13 +75,10 @@ def gate_is_open(gate: DataFrame) -> bool:
 def manifest_after_load(manifest: DataFrame, new: DataFrame, gate: DataFrame, run_at) -> DataFrame:
     """The manifest extended with the new versions when the gate is open.
 
-    ``gate`` is the one-row result of :func:`load_gate`; joining it (a broadcast of one
-    row) keeps the whole decision inside the plan.
+    ``gate`` is the one-row result of :func:`load_gate`; it is read as a scalar
+    subquery, which keeps the whole decision inside the plan.
     """
-    added = (
-        new.crossJoin(F.broadcast(gate.where("run").select(F.lit(True).alias("_open"))))
-        .select("file_name", "last_modified", run_at.alias("loaded_at"))
-    )
+    added = new.where(one_row(gate)["run"]).select("file_name", "last_modified", run_at.alias("loaded_at"))
     return manifest.select("file_name", "last_modified", "loaded_at").unionByName(added)
 
 
