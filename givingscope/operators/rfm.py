@@ -93,3 +93,31 @@ def segment_donors(
         "m_score",
         "rfm_score",
     )
+
+
+def initial_segments(features: DataFrame) -> DataFrame:
+    """First labelling step: ``one_time`` when not recurring, ``rec_not_monthly`` when
+    recurring but not monthly; monthly donors get no label here (they are scored)."""
+    label = F.when(~F.col("is_recurring"), F.lit(scoring.ONE_TIME)).when(
+        ~F.col("is_monthly"), F.lit(scoring.RECURRING_NOT_MONTHLY)
+    )
+    return features.select("family_name", "is_recurring", "is_monthly", label.alias("initial_segment"))
+
+
+def score_steps(segmented: DataFrame, step: str) -> DataFrame:
+    """One step of the scoring, read from the segmented donors for auditing it alone.
+
+    ``r``: recency score of monthly donors with its inputs; ``fm``: frequency and
+    monetary scores of monthly donors; ``rfm``: the three scores and the RFM string of
+    every donor; ``segment``: RFM string and segment of every donor.
+    """
+    monthly = segmented.where(F.col("is_monthly"))
+    if step == "r":
+        return monthly.select("family_name", "recency", "median_recent_interval", "r_score")
+    if step == "fm":
+        return monthly.select("family_name", "frequency", "monetary", "f_score", "m_score")
+    if step == "rfm":
+        return segmented.select("family_name", "r_score", "f_score", "m_score", "rfm_score")
+    if step == "segment":
+        return segmented.select("family_name", "rfm_score", "segment")
+    raise ValueError(f"unknown scoring step: {step}")

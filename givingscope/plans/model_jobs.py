@@ -93,6 +93,31 @@ def donor_segmentation_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     return chain.write(chain.segmentation, "donor_segmentation_rfm")
 
 
+def initial_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per donor: the label given before scoring (one-time, recurring not monthly)."""
+    return rfm.initial_segments(DonorChain(spark, source_dir).features)
+
+
+def r_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency score of every monthly donor, with the silence and cadence it compares."""
+    return rfm.score_steps(DonorChain(spark, source_dir).segmentation, "r")
+
+
+def fm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency and monetary scores of every monthly donor by the quartile bins."""
+    return rfm.score_steps(DonorChain(spark, source_dir).segmentation, "fm")
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three scores and the RFM string of every donor (null when not monthly)."""
+    return rfm.score_steps(DonorChain(spark, source_dir).segmentation, "rfm")
+
+
+def donor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM string and named segment of every donor."""
+    return rfm.score_steps(DonorChain(spark, source_dir).segmentation, "segment")
+
+
 def typed_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gift lines with a valid date as typed gifts (UTC instant); others are left out
     (see the quarantine job)."""

@@ -12,12 +12,40 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Jobs that read one step of another job's result: (job whose SQL is the base, SQL over
+# that result registered as ``base``).
+DERIVED_SQL = {
+    "initial_segment": (
+        "donor_segmentation_rfm",
+        "select family_name, is_recurring, is_monthly, case when not is_recurring then 'one_time' "
+        "when not is_monthly then 'rec_not_monthly' end as initial_segment from base",
+    ),
+    "r_score": (
+        "donor_segmentation_rfm",
+        "select family_name, recency, median_recent_interval, r_score from base where is_monthly",
+    ),
+    "fm_scores": (
+        "donor_segmentation_rfm",
+        "select family_name, frequency, monetary, f_score, m_score from base where is_monthly",
+    ),
+    "rfm_scores": ("donor_segmentation_rfm", "select family_name, r_score, f_score, m_score, rfm_score from base"),
+    "donor_segments": ("donor_segmentation_rfm", "select family_name, rfm_score, segment from base"),
+}
+
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return all_reference_sql()[name]
+
+
+def _derived(base_sql: str, step_sql: str) -> str:
+    return f"with base as (\n{base_sql.strip().rstrip(';')}\n)\n{step_sql}"
 
 
 def all_reference_sql() -> dict[str, str]:
     if not SQL_DIR.is_dir():
         return {}
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for name, (base, step) in DERIVED_SQL.items():
+        if base in out:
+            out[name] = _derived(out[base], step)
+    return out
