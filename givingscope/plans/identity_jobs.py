@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope.functions.text import email_key
-from givingscope.operators import gifts, graph, households, identity, ids
+from givingscope.operators import gifts, graph, households, identity, ids, name_variants
 from givingscope.plans.chain import DonorChain
-from givingscope.schemas import PROFILE_COLUMNS
+from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
 
 SHARED_COLUMNS = ["family_name", "email", "address_line_1"]
 
@@ -205,3 +205,49 @@ def quarantine_bad_gifts(spark: SparkSession, source_dir: str) -> DataFrame:
 def refund_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per donor with refunds: refund lines, refunded total, gross, net, last refund."""
     return gifts.refunds_by_donor(DonorChain(spark, source_dir).typed_norm)
+
+
+def disambiguate_by_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Donor lines renamed where name and email both equal a rule's (people sharing a
+    name kept apart); every line kept."""
+    t = DonorChain(spark, source_dir).tables
+    return name_variants.disambiguate_donors(t.donor_records.select(*PROFILE_COLUMNS, "file_name"), t.name_lookup)
+
+
+def disambiguate_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gift lines renamed where name and payment method both equal a rule's."""
+    t = DonorChain(spark, source_dir).tables
+    return name_variants.disambiguate_gifts(t.gift_records.select(*GIFT_COLUMNS, "file_name"), t.name_lookup)
+
+
+def _propagated(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = DonorChain(spark, source_dir).tables
+    return name_variants.propagate_email_names(
+        t.donor_records.select(*PROFILE_COLUMNS, "file_name"), t.gift_records.select(*GIFT_COLUMNS, "file_name"), t.name_lookup
+    )
+
+
+def propagate_email_names_donors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Donor lines after disambiguation, with every name variant found through a rule's
+    email replaced by the rule's canonical name."""
+    return _propagated(spark, source_dir)[0]
+
+
+def propagate_email_names_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gift lines after payment disambiguation, with every name variant found through a
+    rule's email replaced by the rule's canonical name."""
+    return _propagated(spark, source_dir)[1]
+
+
+def dedup_canonical(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per name after disambiguation and variant propagation."""
+    donors = _propagated(spark, source_dir)[0].select(*PROFILE_COLUMNS)
+    return name_variants.dedup_canonical(donors)
+
+
+def pruned_donors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised profiles with keyword locations applied, reduced to the name and
+    location columns used by location reports."""
+    chain = DonorChain(spark, source_dir)
+    located = households.fill_location(chain.donors_norm, chain.tables.location_hints)
+    return located.select("family_name", "city", "state", "country")

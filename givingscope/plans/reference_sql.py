@@ -30,6 +30,15 @@ DERIVED_SQL = {
     ),
     "rfm_scores": ("donor_segmentation_rfm", "select family_name, r_score, f_score, m_score, rfm_score from base"),
     "donor_segments": ("donor_segmentation_rfm", "select family_name, rfm_score, segment from base"),
+    "pruned_donors": ("fill_location", "select family_name, city, state, country from base"),
+    "dedup_canonical": (
+        "propagate_email_names_donors",
+        "select donor_type, family_name, email, address_line_1, address_line_2, city, state, postal_code, country "
+        "from (select *, row_number() over (partition by family_name order by email asc nulls last, "
+        "address_line_1 asc nulls last, city asc nulls last, state asc nulls last, postal_code asc nulls last, "
+        "donor_type asc nulls last, address_line_2 asc nulls last, country asc nulls last) as rn from base) "
+        "where rn = 1",
+    ),
 }
 
 
