@@ -2,9 +2,9 @@
 
 ``DonorChain`` composes the jobs lazily: normalised donors and gifts, typed gifts, base
 metrics, behavioral features and RFM segmentation. Each stage is a DataFrame built on
-the previous one, so one action runs one optimised plan; shared shuffles of a stage used
-twice in a plan (the quartile edges and the scoring both read the features) are reused
-by the planner. ``write_*`` methods materialise a stage as a warehouse table.
+the previous one, so one action runs one optimised plan. The features, which scoring
+reads twice (for the quartile edges and for every donor), are saved once to the shared
+checkpoint folder. ``write`` materialises a stage as a warehouse table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from givingscope.functions import scoring
 from givingscope.operators import cadence, gifts, identity, metrics, rfm
 from givingscope.schemas import GIFT_COLUMNS
+from givingscope.session import checkpoint_dir
 from givingscope.sources.tables import InputTables
 from givingscope.sources.warehouse import table_location, write_table
 
@@ -69,9 +70,20 @@ class DonorChain:
     def features(self) -> DataFrame:
         return cadence.behavioral_features(self.base_metrics, self.typed_norm, self.monthly_gap_days)
 
+    @cached_property
+    def features_saved(self) -> DataFrame:
+        """The behavioral features written once to the shared checkpoint folder.
+
+        Scoring reads the features twice (the quartile edges, then every donor against
+        them); reading a saved copy keeps the gift scan, normalisation and cadence
+        windows to one run, and a lost executor recomputes from the copy, not the gifts.
+        """
+        checkpoint_dir(self.spark)
+        return self.features.checkpoint(eager=True)
+
     @cached_property
     def segmentation(self) -> DataFrame:
-        return rfm.segment_donors(self.features, self.churn_days, self.lapse_factor)
+        return rfm.segment_donors(self.features_saved, self.churn_days, self.lapse_factor)
 
     @cached_property
     def positive_amounts(self) -> DataFrame:
