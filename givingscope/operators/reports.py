@@ -15,6 +15,7 @@ from givingscope.functions import dates
 from givingscope.functions.numeric import MONEY, exact_mean, exact_sum
 from givingscope.functions.rows import one_row
 from givingscope.functions.scoring import SEGMENTS
+from givingscope.operators.quantiles import exact_quantiles
 
 STATES = ["AZ", "TX", "CO"]
 DEFAULT_SEGMENTS = ["champions", "loyal_donors"]
@@ -153,7 +154,7 @@ def kpi_summary(seg: DataFrame, positive_amounts: DataFrame) -> DataFrame:
         exact_sum("monetary").alias("total_donations"),
         F.count_if(F.col("segment") == "churned").alias("_churned"),
     )
-    median = one_row(positive_amounts.agg(F.median("amount").alias("median_gift")))
+    median = one_row(exact_quantiles(positive_amounts, "amount", [0.5]).select(F.col("quantiles")[0].alias("median_gift")))
     return figures.select(
         F.col("donors").cast("long"),
         F.col("monthly_donors").cast("long"),

@@ -4,10 +4,11 @@ Monthly donors are scored: R from their silence against their own cadence, F and
 quartile bins of frequency and monetary computed over all monthly donors. Other donors
 are labelled one-time or recurring-not-monthly and get no scores.
 
-Scale: the quartile edges are one global aggregate whose result is a single row; it
-reaches every donor as a scalar subquery (computed once), so scoring needs no shuffle. The
-exact quantile state holds the distinct values of a feature; ``approximate=True`` uses a
-fixed-size sketch instead (rank error at most 1/accuracy of the donor count).
+Scale: the quartile edges form a single row; it reaches every donor as a scalar
+subquery (computed once), so scoring needs no shuffle. The exact edges are found by the
+distributed rank search of ``quantiles.exact_quantiles`` (no task holds all distinct
+values of a feature); ``approximate=True`` uses a fixed-size sketch instead (rank error
+at most 1/accuracy of the donor count).
 """
 
 from __future__ import annotations
@@ -17,28 +18,38 @@ from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
 from givingscope.functions.rows import one_row
+from givingscope.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000
 BIN_FEATURES = ["frequency", "monetary"]
 
 
-def _quantiles(col: str, approximate: bool, accuracy: int):
+def _approx_quantiles(col: str, accuracy: int):
     probs = F.array(*[F.lit(p) for p in QUARTILES])
-    if approximate:
-        return F.percentile_approx(F.col(col).cast("double"), probs, accuracy)
-    return F.percentile(F.col(col).cast("double"), probs)
+    return F.percentile_approx(F.col(col).cast("double"), probs, accuracy)
 
 
 def bins_row(features: DataFrame, approximate: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """One row: monthly donor count and the quartile edges of frequency and monetary.
 
-    A global aggregate always yields exactly one row (edges null without monthly donors).
+    Always exactly one row (edges null without monthly donors).
     """
     monthly = features.where(F.col("is_monthly"))
-    return monthly.agg(
-        F.count(F.lit(1)).alias("donors"),
-        *[_quantiles(c, approximate, accuracy).alias(f"{c}_q") for c in BIN_FEATURES],
+    if approximate:
+        return monthly.agg(
+            F.count(F.lit(1)).alias("donors"),
+            *[_approx_quantiles(c, accuracy).alias(f"{c}_q") for c in BIN_FEATURES],
+        )
+    # One long table of (feature, value); the "donors" rows count every monthly donor,
+    # so the count and the edges come from one pass over the features.
+    entries = [F.struct(F.lit("donors").alias("feature"), F.lit(0.0).alias("value"))]
+    entries += [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in BIN_FEATURES]
+    long = monthly.select(F.explode(F.array(*entries))).select("col.feature", "col.value")
+    by_feature = exact_quantiles(long, "value", QUARTILES, ["feature"])
+    return by_feature.agg(
+        F.coalesce(F.max(F.when(F.col("feature") == "donors", F.col("n"))), F.lit(0)).alias("donors"),
+        *[F.max(F.when(F.col("feature") == c, F.col("quantiles"))).alias(f"{c}_q") for c in BIN_FEATURES],
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions.rows import one_row
+from givingscope.operators.quantiles import exact_quantiles
 
 HIST_BINS = 20
 KDE_POINTS = 200
@@ -26,12 +27,26 @@ Z_95 = NormalDist().inv_cdf(0.975)  # two-sided 95 % normal quantile, 1.95996398
 
 def median_gift(amounts: DataFrame, col: str = "amount") -> DataFrame:
     """One row: number of positive amounts, their median, and the median on the log
-    scale (10 to the median of base-10 logs)."""
+    scale (10 to the median of base-10 logs). Both medians come from the distributed
+    rank search, so no task holds every distinct amount."""
     pos = amounts.where(F.col(col) > 0)
-    return pos.agg(
-        F.count(F.lit(1)).alias("gifts"),
-        F.median(col).alias("median_amount"),
-        F.pow(F.lit(10.0), F.median(F.log10(col))).alias("median_log_gift"),
+    long = pos.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("amount").alias("scale"), F.col(col).cast("double").alias("value")),
+                F.struct(F.lit("log").alias("scale"), F.log10(col).alias("value")),
+            )
+        )
+    ).select("col.scale", "col.value")
+    by_scale = exact_quantiles(long, "value", [0.5], ["scale"])
+    medians = by_scale.agg(
+        F.coalesce(F.max(F.when(F.col("scale") == "amount", F.col("n"))), F.lit(0)).alias("gifts"),
+        *[F.max(F.when(F.col("scale") == s, F.col("quantiles")[0])).alias(s) for s in ["amount", "log"]],
+    )
+    return medians.select(
+        "gifts",
+        F.col("amount").alias("median_amount"),
+        F.pow(F.lit(10.0), F.col("log")).alias("median_log_gift"),
     )
 
 
@@ -179,9 +194,7 @@ def _long_features(df: DataFrame, features: list[str], key: str) -> DataFrame:
 
 
 def _fences(long: DataFrame) -> DataFrame:
-    quart = long.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    )
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["feature"]).withColumnRenamed("quantiles", "_q")
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
     return quart.select(
         "feature",

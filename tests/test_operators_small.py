@@ -4,10 +4,13 @@ checked against brute-force Python."""
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
 from givingscope.operators import cadence, graph, households, ids
+from givingscope.operators.quantiles import exact_quantiles
 
 
 def test_r_score_boundaries(spark):
@@ -175,3 +178,39 @@ def test_gaps_across_time_buckets_match_a_single_window(spark):
         for g in got:
             per.setdefault(g[0], []).append(g[3])
         assert all(sorted(v) == list(range(len(v))) for v in per.values())
+
+
+def _linear_quantile(values, p):
+    v = sorted(values)
+    pos = p * (len(v) - 1)
+    lo, hi = int(pos // 1), -int(-pos // 1)
+    if lo == hi or v[lo] == v[hi]:
+        return v[lo]
+    return (hi - pos) * v[lo] + (pos - lo) * v[hi]
+
+
+def test_exact_quantiles_match_sorting(spark):
+    rnd = random.Random(7)
+    rows = [("one", 4.0), ("two", 1.0), ("two", 9.0), ("nulls", None), ("hot", None)]
+    # one value holding most rows of its group, plus a spread of others, negatives and repeats
+    rows += [("hot", 100.0)] * 700 + [("hot", rnd.choice([-3.5, 0.0, 2.25, rnd.uniform(0, 500)])) for _ in range(900)]
+    rows += [("wide", float(rnd.randint(-50, 50))) for _ in range(333)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["g"]: (r["n"], r["quantiles"]) for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: (len(vs), [_linear_quantile(vs, p) for p in probs]) for g, vs in groups.items()}
+    assert set(got) == set(want)  # a group with only nulls has no row
+    for g in want:
+        assert got[g][0] == want[g][0]
+        assert got[g][1] == [pytest.approx(x, rel=1e-12, abs=1e-12) for x in want[g][1]]
+
+    everything = [v for _, v in rows if v is not None]
+    (row,) = exact_quantiles(df, "v", [0.5]).collect()
+    assert row["n"] == len(everything)
+    assert row["quantiles"][0] == pytest.approx(_linear_quantile(everything, 0.5))
+    (empty,) = exact_quantiles(df.where("false"), "v", [0.5]).collect()
+    assert empty["n"] == 0 and empty["quantiles"] == [None]
