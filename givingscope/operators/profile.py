@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from givingscope.functions.rows import one_row
 from givingscope.functions.text import is_blank
+from givingscope.operators.quantiles import exact_quantiles
 
 
 def _rows(agg_row: DataFrame, entries: list[tuple[str, dict]]) -> DataFrame:
@@ -55,7 +56,16 @@ def null_blank_summary(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def numeric_describe(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per numeric column: count, mean, sample std, min, quartiles (linear), max."""
+    """Per numeric column: count, mean, sample std, min, quartiles (linear), max.
+
+    The quartiles of all columns come from one distributed rank search over
+    (column, value) pairs, so no task holds every distinct value of a column.
+    """
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)]))
+    ).select("col.pos", "col.value")
+    by_column = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["pos"])
+    quart = one_row(by_column.agg(*[F.max(F.when(F.col("pos") == i, F.col("quantiles"))).alias(f"q_{i}") for i in range(len(columns))]))
     exprs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
@@ -64,10 +74,9 @@ def numeric_describe(df: DataFrame, columns: list[str]) -> DataFrame:
             F.avg(x).alias(f"mean_{i}"),
             F.stddev_samp(x).alias(f"std_{i}"),
             F.min(x).alias(f"min_{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}"),
             F.max(x).alias(f"max_{i}"),
         ]
-    row = df.agg(*exprs)
+    row = df.agg(*exprs).select("*", *[quart[f"q_{i}"].alias(f"q_{i}") for i in range(len(columns))])
     entries = [
         (
             c,
