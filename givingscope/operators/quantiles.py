@@ -56,9 +56,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], keys: list[st
         F.sum("_pc").over(_window(keys)).alias("_n"),
     )
     before = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = ranged.select(
-        "_part", *keys, "_v", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_in_part")
-    ).join(starts, ["_part", *keys])
+    in_part = ranged.select("_part", *keys, "_v", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_in_part"))
+    # Group keys may be null (a null key is a group of its own): join them null-safely.
+    renamed = starts.select(
+        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_s_key{i}") for i, k in enumerate(keys)], "_part_start", "_n"
+    )
+    same = [F.col("_part") == F.col("_s_part")] + [F.col(k).eqNullSafe(F.col(f"_s_key{i}")) for i, k in enumerate(keys)]
+    ranks = in_part.join(renamed, same)
     first = F.col("_part_start") + F.col("_in_part")  # 0-based rank of the value's first copy
     last = first + F.col("_c") - 1
 

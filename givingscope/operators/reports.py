@@ -145,6 +145,27 @@ def state_segment_matrix(seg: DataFrame, states: list[str] = STATES, segments: l
     return wide.select("state", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in segments])
 
 
+def segment_profile_by_state(seg: DataFrame) -> DataFrame:
+    """Per state and segment: donors, their total giving and the median of the donors'
+    median gift (the figures behind a state map filtered by segment).
+
+    Counts and totals are one grouped aggregate; the medians come from the distributed
+    rank search, so a state holding a large share of donors is not merged in one task.
+    Donors without a state form their own row; a group whose donors have no known gift
+    amount gets a null median.
+    """
+    figures = seg.groupBy("state", "segment").agg(
+        F.count(F.lit(1)).cast("long").alias("donors"), exact_sum("monetary").alias("total_giving")
+    )
+    medians = exact_quantiles(seg, "med_amount", [0.5], ["state", "segment"]).select(
+        F.col("state").alias("_m_state"), F.col("segment").alias("_m_segment"), F.col("quantiles")[0].alias("_median")
+    )
+    same = F.col("state").eqNullSafe(F.col("_m_state")) & F.col("segment").eqNullSafe(F.col("_m_segment"))
+    return figures.join(medians, same, "left").select(
+        "state", "segment", "donors", "total_giving", F.col("_median").alias("median_median_gift")
+    )
+
+
 def kpi_summary(seg: DataFrame, positive_amounts: DataFrame) -> DataFrame:
     """One row of headline figures: donors, monthly donors, total donations, median
     gift (over positive gift amounts) and monthly-donor churn rate."""

@@ -31,6 +31,11 @@ DERIVED_SQL = {
     "rfm_scores": ("donor_segmentation_rfm", "select family_name, r_score, f_score, m_score, rfm_score from base"),
     "donor_segments": ("donor_segmentation_rfm", "select family_name, rfm_score, segment from base"),
     "pruned_donors": ("fill_location", "select family_name, city, state, country from base"),
+    "segment_profile_by_state": (
+        "donor_segmentation_rfm",
+        "select state, segment, count(*) as donors, sum(monetary) as total_giving, "
+        "median(med_amount) as median_median_gift from base group by state, segment",
+    ),
     "dedup_canonical": (
         "propagate_email_names_donors",
         "select donor_type, family_name, email, address_line_1, address_line_2, city, state, postal_code, country "

@@ -67,6 +67,11 @@ def state_segment_matrix(spark: SparkSession, source_dir: str, states: tuple = t
     return reports.state_segment_matrix(DonorChain(spark, source_dir).segmentation, list(states))
 
 
+def segment_profile_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and segment: donors, total giving and median of the donors' median gift."""
+    return reports.segment_profile_by_state(DonorChain(spark, source_dir).segmentation)
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures: donors, monthly donors, total donations, median gift, churn."""
     chain = DonorChain(spark, source_dir)

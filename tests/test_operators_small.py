@@ -195,6 +195,7 @@ def test_exact_quantiles_match_sorting(spark):
     # one value holding most rows of its group, plus a spread of others, negatives and repeats
     rows += [("hot", 100.0)] * 700 + [("hot", rnd.choice([-3.5, 0.0, 2.25, rnd.uniform(0, 500)])) for _ in range(900)]
     rows += [("wide", float(rnd.randint(-50, 50))) for _ in range(333)]
+    rows += [(None, float(rnd.randint(0, 9))) for _ in range(41)]  # a null group key is a group of its own
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
     got = {r["g"]: (r["n"], r["quantiles"]) for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
