@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from givingscope.llm.memory import Remembered
 from givingscope.llm.words import Words, ranges, split_words
 
-#: Pieces that a Python worker remembers at most.
-REMEMBERED = 1_500_000
+#: Pieces encoded in one call.
 _TOGETHER = 256
 
 _KIND = np.zeros(256, np.uint8)
@@ -44,11 +44,7 @@ class Encoder:
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         one = lambda text: self._whole([text])[0].tolist()
         self.by_piece = one("Ab, c\n(d)") == sum(map(one, ["ab", ",", "c", "(", "d", ")"]), [])
-        self.forget()
-
-    def forget(self) -> None:
-        self.hashes, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.known = Remembered()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has (null: none)."""
@@ -57,33 +53,13 @@ class Encoder:
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
         words = pieces(column)
         hashes, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        at = self._learnt(hashes, words, first)
-        sizes = self.size[at][place]
+        at = self.known.places(hashes, lambda new: self._pieces([words.word(i).decode() for i in first[new]]))
+        sizes = self.known.size[at][place]
         totals = np.concatenate([[0], np.cumsum(sizes)])[words.first]
-        return self.ids[ranges(self.begin[at][place], sizes)], np.diff(totals)
-
-    def _learnt(self, hashes: np.ndarray, words: Words, first: np.ndarray) -> np.ndarray:
-        """Where the pieces stand among those remembered, new ones included."""
-        if len(self.hashes) > REMEMBERED:
-            self.forget()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        new = self.hashes[at] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
-        if new.any():
-            texts = [words.word(i).decode() for i in first[new]]
-            found = self._pieces(texts)
-            sizes = np.array([len(ids) for ids in found], np.int64)
-            begin = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, *found])
-            both = np.concatenate([self.hashes, hashes[new]])
-            order = np.argsort(both, kind="stable")
-            self.hashes = both[order]
-            self.begin = np.concatenate([self.begin, begin])[order]
-            self.size = np.concatenate([self.size, sizes])[order]
-            at = np.searchsorted(self.hashes, hashes)
-        return at
-
-    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each piece. Pieces of letters alone are encoded many at a time: each is one
+        return self.known.ids[ranges(self.known.begin[at][place], sizes)], np.diff(totals)
+
+    def _pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and how many each has. Pieces of letters alone are encoded many at a time: each is one
         word, and the last id of a word closes it."""
         plain = [i for i, text in enumerate(texts) if text.isalpha()]
         out: list[np.ndarray | None] = [None] * len(texts)
@@ -96,7 +72,7 @@ class Encoder:
         rest = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(rest, self._whole([texts[i] for i in rest])):
             out[i] = ids
-        return out
+        return np.concatenate(out), np.array([len(ids) for ids in out], np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
