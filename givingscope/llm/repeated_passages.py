@@ -106,20 +106,27 @@ def repeated_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
 
 
 def remove_repeats(
-    documents: DataFrame, id: str = "doc_id", text: str = "text", length: int = 50, filter_bits: int = 27
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    length: int = 50,
+    filter_bits: int = 27,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Remove every word that lies in a window which a smaller id has too.
 
     A window is ``length`` consecutive words of one document, as they stand in the input.
     Returns a row for each input row, with ``n_words``, ``n_removed``, and in ``kept`` the words left
-    over with one space between them. A text that loses nothing is in ``kept`` as it was.
+    over with one space between them. A text that loses nothing is in ``kept`` as it was. The
+    ``carried`` columns follow.
 
     A null text has no words and stays null. Of several rows with one id none removes from
     another, but each loses what any of them shares with a smaller id. A row without an id
     stays as it is and removes nothing. Windows are told apart by a 64-bit hash.
     """
-    rows = pick(documents, id=id, text=text)
-    late = saved(repeated_windows(rows.where(F.col("id").isNotNull()), length, filter_bits), "passages")
+    others = {f"carried_{k}": name for k, name in enumerate(carried)}
+    rows = pick(documents, id=id, text=text, **others)
+    late = saved(repeated_windows(rows.select("id", "text").where(F.col("id").isNotNull()), length, filter_bits), "passages")
     late = late.withColumnRenamed("id", "of_id")
     held = late.agg(F.sum(F.size("starts") * 4 + 64)).first()[0] or 0
     joined = rows.join(F.broadcast(late) if held <= BROADCAST_BYTES else late, F.col("id") == F.col("of_id"), "left")
@@ -141,12 +148,13 @@ def remove_repeats(
                     lost[row] = sizes[row] - left.sum()
                     own = slice(words.first[row], words.first[row + 1])
                     kept[row] = _joined(words.data, words.starts[own][left], words.ends[own][left])
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(sizes), pa.array(lost), pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"]
-                )
+                own = [part["id"], pa.array(sizes), pa.array(lost), pa.array(kept, pa.string())]
+                names = ["id", "n_words", "n_removed", "kept", *others]
+                yield pa.RecordBatch.from_arrays([*own, *[part[name] for name in others]], names)
 
-    fields = StructType([rows.schema["id"], *StructType.fromDDL("n_words long, n_removed long, kept string")])
-    return joined.select("id", "text", "starts").mapInArrow(cut, fields).withColumnRenamed("id", id)
+    fields = [rows.schema["id"], *StructType.fromDDL("n_words long, n_removed long, kept string"), *rows.schema.fields[2:]]
+    cleaned = joined.select("id", "text", "starts", *others).mapInArrow(cut, StructType(fields))
+    return cleaned.toDF(id, "n_words", "n_removed", "kept", *carried)
 
 
 def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from givingscope.llm.groups import in_tasks, whole_tasks
 from givingscope.llm.signature_tree import possible_links
-from givingscope.llm.tables import pick, saved
+from givingscope.llm.tables import pick, saved, side
 from givingscope.llm.words import Words, inside, mix64, ranges, run_hashes, slices, split_words
 from givingscope.operators.graph import connected_components
 
@@ -29,7 +29,6 @@ BITS = 1024
 MISSED = 1e-9
 #: Members of a group, and bytes of shingles of a block, in one part of a task.
 PART_ROWS, PART_BYTES = 1 << 13, 32 << 20
-BROADCAST_ROWS = 1_000_000
 
 _FACTORS = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -167,8 +166,7 @@ def _links(texts: DataFrame, blocks: DataFrame, length: int, percent: int) -> Da
     """Links ``u``, ``v`` between documents of a block that are similar enough."""
     size = blocks.groupBy("block").agg(F.sum("size").alias("shingles"))
     blocks = saved(blocks.join(size, "block").select(F.col("id").alias("of_id"), "block", "shingles"), "shingle-blocks")
-    few = blocks.count() <= BROADCAST_ROWS
-    members = texts.join(F.broadcast(blocks) if few else blocks, F.col("id") == F.col("of_id"))
+    members = texts.join(side(blocks), F.col("id") == F.col("of_id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -37,3 +37,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(folder)
     atexit.register(files.delete, path, True)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """One side of a join: sent to all tasks if it has few rows, else joined by shuffle.
+
+    ``df`` has a few numbers a row, and should be saved, as its rows are counted.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
