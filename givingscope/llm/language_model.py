@@ -24,7 +24,7 @@ _WORD, _GRAM = 0, 1
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(0)
 #: A task passes its sums on when it holds this many.
-_HELD = 3_000_000
+_HELD = 1_500_000
 
 
 class _Sums:
@@ -56,7 +56,7 @@ def training_counts(texts: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, runs = _Sums(_WORD), _Sums(_GRAM)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4 << 20):
                 found = split_words(part["text"], lower=True)
                 yield from words.add(*np.unique(found.hashes(), return_counts=True))
                 yield from words.add(np.array([_END]), np.array([part.num_rows]))
@@ -138,7 +138,7 @@ def score_texts(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, hashes, times = shared.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4 << 20):
                 found = split_words(part["text"], lower=True)
                 tokens = np.insert(found.hashes(), found.first[1:], _END)
                 first = found.first + np.arange(len(found.first))
