@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Pieces remembered at most; then the memory starts anew.
-MOST = 1_500_000
+MOST = 1_000_000
 
 
 class Remembered:

@@ -11,7 +11,6 @@ period takes both to a place of the cover, and there the same anchor is hashed f
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from givingscope.llm.quality_rules import WHITE
 from givingscope.llm.tables import pick, saved
 from givingscope.llm.words import Words, inside, ranges, run_hashes, slices, split_words
 
@@ -169,11 +169,5 @@ def digest_kept(removed: DataFrame, id: str = "doc_id") -> DataFrame:
 
     The words are joined by one space for this, whatever stood between them.
     """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [hashlib.sha256(b" ".join((text or "").encode().split())).hexdigest() for text in batch["kept"].to_pylist()]
-            yield batch.select([id, "n_words", "n_removed"]).append_column("kept_sha256", pa.array(sums, pa.string()))
-
-    fields = StructType([removed.schema[id], *StructType.fromDDL("n_words long, n_removed long, kept_sha256 string")])
-    return removed.mapInArrow(digest, fields)
+    words = F.trim(F.regexp_replace(F.coalesce("kept", F.lit("")), WHITE, " "))
+    return removed.select(id, "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -26,6 +26,8 @@ from givingscope.llm.words import Words, ranges, text_bytes
 _MARK, _SPACE = "▁", 32
 #: Stretches with more characters are joined one by one, with a queue.
 _LONG = 128
+#: Bytes of text in one suffix array, about; temporary arrays take a hundred times as much.
+_AT_ONCE = 1 << 19
 
 
 class PieceModel:
@@ -60,7 +62,7 @@ class PieceModel:
             return np.zeros(0, np.uint32), np.zeros(len(column), np.int64)
         stretches = Words(data, edges[:-1], edges[1:], np.searchsorted(edges[:-1], offsets), offsets)
         hashes, first, place = np.unique(stretches.hashes(), return_index=True, return_inverse=True)
-        at = self.known.places(hashes, lambda new: self._encode(data, edges[first[new]], edges[first[new] + 1]))
+        at = self.known.places(hashes, lambda new: self._new(data, edges[first[new]], edges[first[new] + 1]))
         sizes = self.known.size[at][place]
         totals = np.concatenate([[0], np.cumsum(sizes)])[stretches.first]
         return self.known.ids[ranges(self.known.begin[at][place], sizes)], np.diff(totals)
@@ -83,8 +85,14 @@ class PieceModel:
         lengths = np.array([len(text) for text in self.written])
         return lengths, np.cumsum(lengths) - lengths, np.frombuffer(b"".join(self.written), np.uint8)
 
-    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct stretches, and how many each has."""
+        piles = np.cumsum(ends - starts) // _AT_ONCE
+        cuts = np.flatnonzero(np.diff(piles)) + 1
+        found = [self._encode(data, *part) for part in zip(np.split(starts, cuts), np.split(ends, cuts))]
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = ends - starts
         begins = np.cumsum(sizes + 1) - sizes - 1
         text = np.zeros(int(begins[-1] + sizes[-1]) + 1, np.uint8)
@@ -100,17 +108,14 @@ class PieceModel:
 
     def _edges(self, text: np.ndarray) -> np.ndarray:
         """Each occurrence of a piece as one number: start, length and id, ascending."""
-        longest = max(len(piece) for piece, _ in self.pieces)
+        low, high, lengths, ids = self._sought
+        longest = int(lengths.max())
         padded = np.concatenate([text, np.zeros(longest + 16, np.uint8)])
         key = np.zeros(len(padded) - 8, np.uint64)
         for k in range(8):
             key = (key << np.uint64(8)) | padded[k : k + len(key)]
         order, keys = _suffixes(key, len(text), longest)
-        found = []
-        low = np.array([int.from_bytes(piece[:8].ljust(8, b"\0"), "big") for piece, _ in self.pieces], np.uint64)
-        high = np.array([int.from_bytes(piece[:8].ljust(8, b"\xff"), "big") for piece, _ in self.pieces], np.uint64)
         lo, hi = np.searchsorted(keys, low, "left"), np.searchsorted(keys, high, "right")
-        lengths, ids = np.array([len(piece) for piece, _ in self.pieces]), np.array([i for _, i in self.pieces])
         for k in np.flatnonzero((lengths > 8) & (hi > lo)):
             piece, a, b = self.pieces[k][0], int(lo[k]), int(hi[k])
             for at in range(8, len(piece), 8):
@@ -124,6 +129,13 @@ class PieceModel:
         found.sort()
         return found
 
+    @functools.cached_property
+    def _sought(self) -> tuple[np.ndarray, ...]:
+        """For each piece the smallest and largest first eight bytes, its length and its id."""
+        first = lambda fill: [int.from_bytes(piece[:8].ljust(8, fill), "big") for piece, _ in self.pieces]
+        low, high = (np.array(first(fill), np.uint64) for fill in (b"\0", b"\xff"))
+        return low, high, np.array([len(piece) for piece, _ in self.pieces]), np.array([i for _, i in self.pieces])
+
     def _join(
         self, text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, edges: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

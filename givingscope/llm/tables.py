@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from givingscope.session import new_run_dir
 
 
+#: Python tasks get texts in batches of about this many bytes, unless the session says otherwise.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -18,8 +23,11 @@ def pick(df: DataFrame, **columns: str) -> DataFrame:
     """The given columns under new names: ``pick(df, id="doc_id")``.
 
     Names match exactly, so other columns may have the same name in another case. Of
-    several columns of one name the first counts.
+    several columns of one name the first counts. As what follows may run in Python, the
+    session's batches are set to :data:`BATCH_BYTES` if it has no size for them yet.
     """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     places = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
     return places.select([F.col(f"c{df.columns.index(old)}").alias(new) for new, old in columns.items()])
 

@@ -40,7 +40,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = 0
         for batch in batches:
-            for texts in slices(batch, "text", 16 << 20):
+            for texts in slices(batch, "text", 4 << 20):
                 ids, sizes = encoder(definition).encode(texts["text"])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 one = pa.array([0, texts.num_rows], pa.int32())
