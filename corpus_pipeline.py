@@ -54,7 +54,9 @@ def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     taken = mix_sources(documents).where("taken > 0")
     copies = side(saved(taken.select(F.col("doc_id").alias("taken_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies")), "mix-copies"))
     chosen = documents.join(copies, documents["doc_id"] == copies["taken_id"])
-    return chosen.select(*[documents[name] for name in documents.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    repeated = chosen.select(*[documents[name] for name in documents.columns], F.explode(F.sequence(F.lit(1), copies["copies"])))
+    places = [f"column_{k}" for k in range(len(documents.columns))]
+    return repeated.toDF(*places, "copy").select(places).toDF(*documents.columns)
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
