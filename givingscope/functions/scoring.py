@@ -24,7 +24,7 @@ SEGMENT_RULES = [
     ("1[1-4][1-4]", "churned"),
     ("3[1-2]4", "big_spenders"),
     ("3[3-4][1-3]", "loyal_donors"),
-    ("[3]44", "champions"),
+    ("344", "champions"),
 ]
 OTHER_SEGMENT = "other"
 ONE_TIME = "one_time"

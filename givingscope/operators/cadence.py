@@ -76,17 +76,27 @@ def donation_gaps(typed: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataF
     return gifts_with_gaps(typed, bucket_micros).select("family_name", "gift_ts", "gap_days")
 
 
-def median_recent_interval(
-    typed: DataFrame, recent: int = RECENT_GAPS, bucket_micros: int = BUCKET_MICROS
-) -> DataFrame:
-    """Per donor: number of gifts and the median gap of its last ``recent`` gifts
-    (the last min(recent, gifts - 1) gaps; null for a single gift)."""
-    gaps = gifts_with_gaps(typed, bucket_micros)
-    return (
-        gaps.where(F.col("pos_from_end") < recent)
-        .groupBy("family_name")
-        .agg(F.max("gifts").alias("gifts"), F.median("gap_days").alias("median_recent_interval"))
-    )
+def recent_intervals(typed: DataFrame, recent: int = RECENT_GAPS) -> DataFrame:
+    """Per donor, the median gap of its last ``recent`` gifts (the last min(recent, gifts - 1)
+    gaps; null for a single gift).
+
+    Only the latest ``recent + 1`` gifts of a donor matter. Every task keeps no more of them
+    before the shuffle, so a donor with very many gifts fills no task.
+    """
+    latest = Window.partitionBy("family_name").orderBy(F.col("gift_ts").desc())
+    named = typed.where(F.col("family_name").isNotNull() & F.col("gift_ts").isNotNull())
+    last = named.select("family_name", "gift_ts", F.row_number().over(latest).alias("place")).where(F.col("place") <= recent + 1)
+    before = F.lead("gift_ts").over(Window.partitionBy("family_name").orderBy("place"))
+    gaps = last.select("family_name", "place", dates.elapsed_days(F.col("gift_ts"), before).alias("gap_days"))
+    gap = F.when(F.col("place") <= recent, F.col("gap_days"))
+    return gaps.groupBy("family_name").agg(F.median(gap).alias("median_recent_interval"))
+
+
+def median_recent_interval(typed: DataFrame, recent: int = RECENT_GAPS) -> DataFrame:
+    """Per donor: number of gifts and the median gap of its last gifts."""
+    named = typed.where(F.col("family_name").isNotNull() & F.col("gift_ts").isNotNull())
+    gifts = named.groupBy("family_name").agg(F.count(F.lit(1)).alias("gifts"))
+    return gifts.join(recent_intervals(typed, recent), "family_name").select("family_name", "gifts", "median_recent_interval")
 
 
 def behavioral_features(base: DataFrame, typed: DataFrame, monthly_gap_days: float = MONTHLY_GAP_DAYS) -> DataFrame:
@@ -95,7 +105,7 @@ def behavioral_features(base: DataFrame, typed: DataFrame, monthly_gap_days: flo
     ``is_monthly``: recurring and a recent median gap under ``monthly_gap_days``; false
     (never null) when the interval is unknown.
     """
-    mri = median_recent_interval(typed).select("family_name", "median_recent_interval")
+    mri = recent_intervals(typed)
     joined = base.join(mri, base["family_name"] == mri["family_name"], "left")
     is_monthly = F.coalesce(
         F.col("is_recurring") & (F.col("median_recent_interval") < F.lit(monthly_gap_days)), F.lit(False)

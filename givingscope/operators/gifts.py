@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions import dates
+from givingscope.functions.numeric import exact_sum
+from givingscope.functions.text import is_blank
 
 MISSING_DATE = "missing_date"
 BAD_DATE = "bad_date"
@@ -32,7 +34,7 @@ def quarantine_reason(trans_date="trans_date", amount="amount"):
     """First problem of a line: missing date, unparseable date, missing amount; else null."""
     td = F.col(trans_date)
     return (
-        F.when(td.isNull() | (F.trim(td) == ""), F.lit(MISSING_DATE))
+        F.when(td.isNull() | is_blank(td), F.lit(MISSING_DATE))
         .when(dates.gift_ts(td).isNull(), F.lit(BAD_DATE))
         .when(F.col(amount).isNull(), F.lit(MISSING_AMOUNT))
     )
@@ -121,9 +123,9 @@ def refunds_by_donor(typed: DataFrame) -> DataFrame:
         .groupBy("family_name")
         .agg(
             F.count_if(refund).alias("refunds"),
-            F.sum(F.when(refund, -amount)).alias("refunded"),
-            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("gross"),
-            F.sum(amount).alias("net"),
+            exact_sum(F.when(refund, -amount)).alias("refunded"),
+            F.coalesce(exact_sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("gross"),
+            exact_sum(amount).alias("net"),
             F.max(F.when(refund, F.col("gift_ts"))).alias("last_refund"),
         )
     )

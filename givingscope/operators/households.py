@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from givingscope.functions.numeric import MONEY
 from givingscope.functions.rows import one_row
 
-# Above this many keyword rules the substring match runs as an equi-join on name
-# substrings instead of testing every rule against every name.
-BROADCAST_RULES_LIMIT = 10_000
-
 
 def household_names(donors: DataFrame) -> DataFrame:
     """Per non-null name: the smallest name among the names sharing a street address
@@ -53,20 +49,13 @@ def household_giving(households: DataFrame, gifts: DataFrame) -> DataFrame:
     )
 
 
-def _rules_by_contains(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    r = F.broadcast(rules.select(F.col("rule_no").alias("_rule"), F.col("keyword").alias("_kw"), "city", "state", "country"))
-    p = profiles.select(F.col("family_name").alias("_name"))
-    return p.join(r, F.col("_name").contains(F.col("_kw")))
-
-
 def _rules_by_substrings(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """Every substring of each name with a length some keyword has, equi-joined to the
-    keywords: no rule list is broadcast, work grows with names x keyword lengths."""
+    keywords: work grows with names x keyword lengths, not with the number of rules. An
+    empty keyword has length 0 and occurs in every name."""
     r = rules.select(F.col("rule_no").alias("_rule"), F.col("keyword").alias("_kw"), "city", "state", "country")
     # The distinct keyword lengths (at most the longest keyword's length) as one array.
-    lengths = one_row(
-        r.select(F.length("_kw").alias("_len")).where(F.col("_len") > 0).agg(F.collect_set("_len").alias("lens"))
-    )["lens"]
+    lengths = one_row(r.agg(F.collect_set(F.length("_kw")).alias("lens")))["lens"]
     p = profiles.select(F.col("family_name").alias("_name")).where(F.col("_name").isNotNull()).distinct()
     with_len = p.select("_name", F.explode(lengths).alias("_len")).where(F.length("_name") >= F.col("_len"))
     subs = with_len.select(
@@ -77,18 +66,13 @@ def _rules_by_substrings(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     return subs.join(r, "_kw")
 
 
-def fill_location(profiles: DataFrame, rules: DataFrame, broadcast_limit: int = BROADCAST_RULES_LIMIT) -> DataFrame:
+def fill_location(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """City, state and country from the highest-numbered keyword rule whose keyword
     occurs in the donor name (case-sensitive substring); unchanged when none matches.
 
-    ``profiles`` has one row per name. The rule count is checked: a bounded rule list
-    is broadcast and tested with ``contains``; a larger one runs as a substring
-    equi-join, so nothing unbounded is broadcast.
+    ``profiles`` has one row per name. An empty keyword occurs in every non-null name.
     """
-    n_rules = rules.count()
-    matches = (
-        _rules_by_contains(profiles, rules) if n_rules <= broadcast_limit else _rules_by_substrings(profiles, rules)
-    )
+    matches = _rules_by_substrings(profiles, rules)
     best = matches.groupBy("_name").agg(
         F.max(F.struct(F.col("_rule"), F.col("city"), F.col("state"), F.col("country"))).alias("_w")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingscope.functions.text import email_key
+from givingscope.functions.text import email_key, is_blank
 from givingscope.operators import gifts, graph, households, identity, ids, name_variants
 from givingscope.plans.chain import DonorChain
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
@@ -155,7 +155,7 @@ def quarantine_bad_donors(spark: SparkSession, source_dir: str) -> DataFrame:
     their own table."""
     lines = DonorChain(spark, source_dir).tables.donor_records
     reason = F.when(F.col("family_name").isNull(), F.lit("missing_name")).when(
-        F.trim("family_name") == "", F.lit("blank_name")
+        is_blank("family_name"), F.lit("blank_name")
     )
     bad = lines.select(reason.alias("reason"), "family_name", "email", "address_line_1", "file_name").where(
         F.col("reason").isNotNull()
@@ -178,7 +178,7 @@ def gifts_without_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def profiles_without_gifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised profiles whose name occurs on no normalised gift line."""
     chain = DonorChain(spark, source_dir)
-    names = chain.transactions_norm.where(F.col("family_name").isNotNull()).select("family_name")
+    names = chain.transactions_norm.where(F.col("family_name").isNotNull()).select("family_name").distinct()
     return (
         chain.donors_norm.where(F.col("family_name").isNotNull())
         .join(names, "family_name", "left_anti")

@@ -112,33 +112,19 @@ def test_resolve_chains_with_cycles_and_fan_out(spark):
     }
 
 
-def test_fill_location_contains_and_substring_paths_agree(spark):
-    profiles = spark.createDataFrame(
-        [
-            ("Ana Ellis", "Reno", "NV", "US"),
-            ("Monroe Ellis", None, None, None),
-            ("ellis lower", "Boise", "ID", "US"),
-            ("Sinclair", "X", "Y", "Z"),
-            ("Nobody", "Tampa", "FL", "US"),
-            ("Émile Monroe", None, None, None),
-        ],
-        "family_name string, city string, state string, country string",
-    )
-    rules = spark.createDataFrame(
-        [(1, "Ellis", "Salt Lake City", "UT", "US"), (2, "Monroe", "Austin", "TX", "US"), (3, "Sinclair", "Denver", "CO", "US")],
-        "rule_no long, keyword string, city string, state string, country string",
-    )
-    small = sorted(tuple(r) for r in households.fill_location(profiles, rules).collect())
-    large = sorted(tuple(r) for r in households.fill_location(profiles, rules, broadcast_limit=0).collect())
-    assert small == large
-    assert small == [
-        ("Ana Ellis", "Salt Lake City", "UT", "US", 1),
-        ("Monroe Ellis", "Austin", "TX", "US", 2),
-        ("Nobody", "Tampa", "FL", "US", None),
-        ("Sinclair", "Denver", "CO", "US", 3),
-        ("ellis lower", "Boise", "ID", "US", None),
-        ("Émile Monroe", "Austin", "TX", "US", 2),
-    ]
+def test_fill_location_by_keyword(spark):
+    """Names, keywords and places are made up for the test."""
+    schema = "family_name string, city string, state string, country string"
+    names = ["Ana Quill", "Quill Tamber", "quill lower", "Ost", "Nobody", "Émile Tamber", None]
+    profiles = spark.createDataFrame([(name, "Old Town", "ZZ", "US") for name in names], schema)
+    rules = [(2, "Quill", "Farhaven", "AA", "US"), (3, "Tamber", "Milbrook", "BB", "CA"), (4, "Ost", "Duneside", "CC", "US")]
+    many = rules + [(100 + i, f"absent {i}", "Nowhere", "XX", "US") for i in range(20_000)]
+    for every in (rules, many, [*rules, (1, "", "Anywhere", "DD", "US")], []):
+        table = spark.createDataFrame(every, "rule_no long, keyword string, city string, state string, country string")
+        found = {row.family_name: (row.rule_no, row.city) for row in households.fill_location(profiles, table).collect()}
+        for name in names:
+            hits = [(rule[0], rule[2]) for rule in every if name is not None and rule[1] in name]
+            assert found[name] == max(hits, default=(None, "Old Town"))
 
 
 def _brute_gaps(rows):
