@@ -19,11 +19,6 @@ BAD_DATE = "bad_date"
 MISSING_AMOUNT = "missing_amount"
 
 
-def with_gift_ts(gifts: DataFrame) -> DataFrame:
-    """Add ``gift_ts`` (UTC instant, null when the date is invalid)."""
-    return gifts.withColumn("gift_ts", dates.gift_ts("trans_date"))
-
-
 def typed_gifts(gifts: DataFrame) -> DataFrame:
     """Lines with a valid date, ``trans_date`` replaced by ``gift_ts``; repeats kept."""
     rest = [c for c in gifts.columns if c != "trans_date"]
@@ -45,6 +40,11 @@ def quarantined_gifts(gifts: DataFrame) -> DataFrame:
     return gifts.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
 
 
+def undated_gifts(gifts: DataFrame) -> DataFrame:
+    """Lines that :func:`typed_gifts` leaves out, with their reason; repeats kept."""
+    return quarantined_gifts(gifts).where(F.col("reason") != MISSING_AMOUNT)
+
+
 def repeated_lines(gifts: DataFrame) -> DataFrame:
     """Gift lines exported more than once (all six gift columns equal, nulls equal).
 

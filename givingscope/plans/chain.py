@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
-from givingscope.operators import cadence, gifts, identity, metrics, rfm
-from givingscope.schemas import GIFT_COLUMNS
+from givingscope.operators import cadence, gifts, identity, metrics, quality, rfm
+from givingscope.schemas import DONOR_BASE_METRICS, GIFT_COLUMNS
 from givingscope.session import checkpoint_dir
 from givingscope.sources.tables import InputTables
 from givingscope.sources.warehouse import table_location, write_table
@@ -25,6 +25,18 @@ from givingscope.sources.warehouse import table_location, write_table
 AS_OF = metrics.AS_OF
 
 
+def write_data_tests(base: DataFrame, root: str | None = None) -> None:
+    """Run the data tests on the base metrics and write what each finds as its own table."""
+    spark = base.sparkSession
+    tests = {
+        "dq_unique_family_name": quality.unique_check(base, "family_name"),
+        "dq_not_null": quality.not_null_check(base),
+        "dq_schema": quality.schema_check(spark, base.schema, DONOR_BASE_METRICS),
+    }
+    for name, found in tests.items():
+        write_table(found, table_location(spark, name, root))
+
+
 @dataclass
 class DonorChain:
     spark: SparkSession

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from givingscope import schemas
 from givingscope.functions.dates import instant
-from givingscope.operators import cadence, gifts, identity, metrics, quality, rfm
-from givingscope.plans.chain import DonorChain
+from givingscope.operators import cadence, gifts, identity, metrics, rfm
+from givingscope.plans.chain import DonorChain, write_data_tests
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
 from givingscope.session import new_run_dir
 from givingscope.sources import landing
-from givingscope.sources.warehouse import table_location, write_table
+from givingscope.sources.warehouse import read_export_csv, table_location, write_table
 
 RUN_AT = "2026-01-01T00:00:00Z"
 
@@ -41,12 +41,50 @@ def load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.load_gate(detect_new_files(spark, source_dir))
 
 
-def commit_load_manifest(spark: SparkSession, source_dir: str, run_at: str = RUN_AT) -> DataFrame:
-    """The manifest after a successful load: the new versions added with ``run_at``
-    when the gate is open; written as ``load_manifest``."""
+def write_raw_tables(spark: SparkSession, donors: DataFrame, gifts: DataFrame, root: str | None = None) -> dict:
+    """Write ``donors_raw`` and ``transactions_raw`` from all landed lines; return them by name."""
+    lines = {"donors_raw": donors.select(*PROFILE_COLUMNS), "transactions_raw": gifts.select(*GIFT_COLUMNS)}
+    return {name: write_table(table, table_location(spark, name, root)) for name, table in lines.items()}
+
+
+def load_new_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    manifest: DataFrame,
+    donors: DataFrame,
+    gifts: DataFrame,
+    root: str | None = None,
+    run_at: str = RUN_AT,
+) -> DataFrame:
+    """Reload the raw tables if both folders have new files, then record those files.
+
+    While one folder has nothing new, no table is loaded and the manifest stays as it is.
+    Returns the manifest, written as ``load_manifest``.
+    """
+    new = landing.new_files(listing, manifest)
+    if landing.gate_is_open(landing.load_gate(new)):
+        write_raw_tables(spark, donors, gifts, root)
+    else:
+        new = new.limit(0)
+    return landing.commit_manifest(manifest, new, instant(run_at), table_location(spark, "load_manifest", root))
+
+
+def commit_load_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw tables when the gate is open; the manifest afterwards."""
     t = DonorChain(spark, source_dir).tables
-    new = landing.new_files(t.stage_files, t.load_manifest)
-    return landing.commit_manifest(spark, t.load_manifest, new, instant(run_at), table_location(spark, "load_manifest"))
+    return load_new_files(spark, t.stage_files, t.load_manifest, t.donor_records, t.gift_records)
+
+
+def load_csv_exports(
+    spark: SparkSession, donors_folder: str, gifts_folder: str, manifest: DataFrame, root: str | None = None, run_at: str = RUN_AT
+) -> DataFrame:
+    """:func:`load_new_files` for folders in which CSV exports land."""
+    listing = landing.list_folder(spark, donors_folder, landing.DONORS_STAGE).unionByName(
+        landing.list_folder(spark, gifts_folder, landing.TRANSACTIONS_STAGE)
+    )
+    donors = read_export_csv(spark, donors_folder, schemas.DONORS_RAW)
+    gifts = read_export_csv(spark, gifts_folder, schemas.TRANSACTIONS_RAW)
+    return load_new_files(spark, listing, manifest, donors, gifts, root, run_at)
 
 
 TABLE_ORDER = [
@@ -75,15 +113,14 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
     def write(df, name):
         return write_table(df, table_location(spark, name, root))
 
-    out = {}
-    out["donors_raw"] = write(chain.tables.donor_records.select(*PROFILE_COLUMNS), "donors_raw")
-    out["transactions_raw"] = write(chain.tables.gift_records.select(*GIFT_COLUMNS), "transactions_raw")
+    out = write_raw_tables(spark, chain.tables.donor_records, chain.tables.gift_records, root)
     out["donors_norm"] = write(identity.normalize_donors(out["donors_raw"], rules), "donors_norm")
     out["transactions_norm"] = write(identity.normalize_transactions(out["transactions_raw"], rules), "transactions_norm")
     out["donors_duplicates"] = write(
         identity.flag_shared(out["donors_norm"], ["family_name", "email", "address_line_1"]), "donors_duplicates"
     )
     typed = gifts.typed_gifts(out["transactions_norm"])
+    write(gifts.undated_gifts(chain.tables.gift_records), "transactions_quarantine")
     out["donor_base_metrics"] = write(metrics.donor_base_metrics(typed, out["donors_norm"], as_of), "donor_base_metrics")
     out["donor_behavioral_features"] = write(
         cadence.behavioral_features(out["donor_base_metrics"], typed, chain.monthly_gap_days), "donor_behavioral_features"
@@ -91,10 +128,7 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
     out["donor_segmentation_rfm"] = write(
         rfm.segment_donors(out["donor_behavioral_features"], chain.churn_days, chain.lapse_factor), "donor_segmentation_rfm"
     )
-    base = out["donor_base_metrics"]
-    write(quality.unique_check(base, "family_name"), "dq_unique_family_name")
-    write(quality.not_null_check(base), "dq_not_null")
-    write(quality.schema_check(spark, base.schema, schemas.DONOR_BASE_METRICS), "dq_schema")
+    write_data_tests(out["donor_base_metrics"], root)
     return out
 
 
@@ -134,8 +168,8 @@ def merge_new_gift_files(
     The table is partitioned by a hash bucket of the donor name. Donors with lines in a
     new file are recomputed from all their lines (prior and new), so a rerun after a
     stop gives the same rows; only the buckets holding such donors are rewritten
-    (dynamic partition overwrite), every other bucket stays as it is. The manifest is
-    committed after the merge.
+    (dynamic partition overwrite), every other bucket stays as it is. After the merge the
+    manifest records the gift files merged, and no donor files.
     """
     new = landing.new_files(listing, manifest)
     new_names = new.select("file_name")
@@ -169,7 +203,8 @@ def merge_new_gift_files(
         .partitionBy("name_bucket")
         .parquet(table_path)
     )
-    landing.commit_manifest(spark, manifest, new, instant(run_at), manifest_path)
+    merged = new.where(F.col("stage") == landing.TRANSACTIONS_STAGE)
+    landing.commit_manifest(manifest, merged, instant(run_at), manifest_path)
     return spark.read.parquet(table_path).drop("name_bucket")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope.operators import cadence, gifts, metrics, rfm
-from givingscope.plans.chain import DonorChain
+from givingscope.plans.chain import DonorChain, write_data_tests
 from givingscope.schemas import GIFT_COLUMNS
 
 
@@ -29,9 +29,12 @@ def donor_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def donor_base_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per canonical donor metrics plus profile, written as ``donor_base_metrics``."""
+    """Per canonical donor metrics plus profile, written as ``donor_base_metrics`` with the
+    findings of its data tests beside it."""
     chain = DonorChain(spark, source_dir)
-    return chain.write(chain.base_metrics, "donor_base_metrics")
+    base = chain.write(chain.base_metrics, "donor_base_metrics")
+    write_data_tests(base)
+    return base
 
 
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,9 +122,10 @@ def donor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gift lines with a valid date as typed gifts (UTC instant); others are left out
-    (see the quarantine job)."""
+    """Gift lines with a valid date as typed gifts (UTC instant); the others are written to
+    ``transactions_quarantine`` with their reason."""
     chain = DonorChain(spark, source_dir)
+    chain.write(gifts.undated_gifts(chain.tables.gift_records), "transactions_quarantine")
     return gifts.typed_gifts(chain.tables.gift_records).select(
         "gift_ts", *[c for c in GIFT_COLUMNS if c != "trans_date"], "file_name"
     )

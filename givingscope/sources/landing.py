@@ -10,10 +10,10 @@ repeats a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingscope.functions.rows import one_row
+from givingscope.sources.warehouse import write_table
 
 DONORS_STAGE = "donors_stage"
 TRANSACTIONS_STAGE = "transactions_stage"
@@ -72,24 +72,11 @@ def gate_is_open(gate: DataFrame) -> bool:
     return bool(gate.select("run").first()["run"])
 
 
-def manifest_after_load(manifest: DataFrame, new: DataFrame, gate: DataFrame, run_at) -> DataFrame:
-    """The manifest extended with the new versions when the gate is open.
+def commit_manifest(manifest: DataFrame, loaded: DataFrame, run_at: Column, path: str) -> DataFrame:
+    """Write the manifest with the versions just ``loaded`` added to ``path``; return it.
 
-    ``gate`` is the one-row result of :func:`load_gate`; it is read as a scalar
-    subquery, which keeps the whole decision inside the plan.
+    Call only after the tables are written. After a stop before this call the same versions
+    are still new, and a rerun writes the same manifest; a rerun after it finds none.
     """
-    added = new.where(one_row(gate)["run"]).select("file_name", "last_modified", run_at.alias("loaded_at"))
-    return manifest.select("file_name", "last_modified", "loaded_at").unionByName(added)
-
-
-def commit_manifest(spark: SparkSession, manifest: DataFrame, new: DataFrame, run_at, path: str) -> DataFrame:
-    """Write the extended manifest to ``path`` (staged, then replaced) and return it.
-
-    Call only after the raw tables are written. Rerunning after a stop before this call
-    finds the same new versions and writes the same manifest; rerunning after it finds no
-    new versions and adds nothing.
-    """
-    from givingscope.sources.warehouse import write_table
-
-    extended = manifest_after_load(manifest, new, load_gate(new), run_at)
-    return write_table(extended, path, staged=True)
+    added = loaded.select("file_name", "last_modified", run_at.alias("loaded_at"))
+    return write_table(manifest.select("file_name", "last_modified", "loaded_at").unionByName(added), path)

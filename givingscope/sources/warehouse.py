@@ -9,6 +9,7 @@ of the same job rewrites the same content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from givingscope.session import new_run_dir, warehouse_dir
@@ -43,11 +44,6 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write an export as CSV files with a header line; instants in ISO-8601 UTC."""
     (
@@ -61,21 +57,27 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return df
 
 
+def column_name(heading: str) -> str:
+    """A heading in lower case, with ``_`` for each run of white space inside it."""
+    return "_".join(heading.lower().split())
+
+
 def read_export_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landed CSV exports with a fixed schema.
+    """Read landed CSV exports as the columns of ``schema``, found by their headings.
 
-    One header line per file, double-quote quoting, quoted fields may hold commas and
-    line breaks. A malformed line fails the read (no silent nulls), so a reload never
-    writes a partial table.
+    Headings may be written freely (``Family Name``), see :func:`column_name`; other columns
+    are left out. All files need the same header line. Double-quote quoting; quoted fields may
+    hold commas and line breaks. A malformed line or number fails the read (no silent nulls),
+    so a reload never writes a partial table.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    lines = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)
     )
+    named = lines.toDF(*[column_name(heading) for heading in lines.columns])
+    return named.select([F.col(field.name).cast(field.dataType) for field in schema])
