@@ -157,6 +157,20 @@ def iqr_outliers(gifts: DataFrame, key: str = "family_name", col: str = "amount"
     return joined.select(key, "gift_ts", col, flag.alias("is_outlier"))
 
 
+def keys_with_outliers(gifts: DataFrame, key: str = "family_name", col: str = "amount") -> DataFrame:
+    """Per donor whether any gift is outside the fences of :func:`iqr_outliers`.
+
+    The smallest and the largest gift tell, so one grouped aggregate does.
+    """
+    rows = gifts.where(F.col(key).isNotNull() & F.col(col).isNotNull())
+    per_key = rows.groupBy(key).agg(
+        F.percentile(col, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"), F.min(col).alias("_least"), F.max(col).alias("_most")
+    )
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    reach = WHISKER * (q3 - q1)
+    return per_key.select(key, ((F.col("_least") < q1 - reach) | (F.col("_most") > q3 + reach)).alias("is_outlier"))
+
+
 def proportion_ci(outliers: DataFrame, key: str = "family_name", z: float = Z_95) -> DataFrame:
     """Share of keys with at least one flagged row, with a normal-approximation CI.
 

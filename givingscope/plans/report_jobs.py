@@ -139,7 +139,7 @@ def gift_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outlier_donor_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of donors with an outlier gift, with a 95 % confidence interval."""
-    return stats.proportion_ci(stats.iqr_outliers(DonorChain(spark, source_dir).typed_norm))
+    return stats.proportion_ci(stats.keys_with_outliers(DonorChain(spark, source_dir).typed_norm))
 
 
 def _monthly(chain: DonorChain) -> DataFrame:

@@ -8,6 +8,7 @@ streaming checkpoint goes under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # What streams remember is kept on disk instead of in the memory of executors.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -59,6 +62,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a streaming job over ``source`` keeps its checkpoint and its tables.
+
+    It is the same in every session, so that a job started again goes on where it stopped.
+    Spark adds a new part to the checkpoint folder in each session; this leaves it out.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
+    return f"{root.rstrip('/')}/streams/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -1,11 +1,10 @@
 """Streaming jobs: new-file detection with the load gate, monthly gift totals that count
 each distinct gift line once, and routing of untypable gift lines to a quarantine.
 
-State: the de-duplication steps keep one state row per distinct key in the checkpoint's
-state store. Late lines may belong to any earlier month, so there is no watermark to
-drop state; on a large deployment use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps that state on local
-disk with checkpointed changelogs instead of executor memory.
+State: the de-duplication steps keep one row per distinct key in the checkpoint's state
+store, of gift lines 32 bytes each. Late lines may belong to any earlier month, so there is no
+watermark to drop state. The recommended session settings keep it on disk (RocksDB) with
+checkpointed changes instead of in executor memory.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from givingscope.functions.numeric import MONEY
 from givingscope.operators import gifts, identity
 from givingscope.sources import landing
 
+FILE_VERSION = "stage string, file_name string, last_modified timestamp"
 GIFT_KEY = ["trans_date", "family_name", "recurring", "description", "amount", "currency_type"]
 
 
@@ -77,9 +77,10 @@ def stream_new_files(
 
     ``listing`` is a streaming DataFrame of listing rows; ``manifest`` the static record
     of loaded versions. A listing row seen twice is reported once (streaming
-    de-duplication on the version). After each batch the gate is evaluated over every
-    file reported so far; when both folders have new files ``on_gate_open`` is called
-    with them (for example to start the load). Returns the reported files.
+    de-duplication on the version). When both folders have files reported since the last
+    load, ``on_gate_open`` is called with them to start the next one; after it they count as
+    loaded, recorded beside the sink. A stop during a load repeats that load. Returns all
+    reported files.
     """
     spark = listing.sparkSession
     loaded = manifest.select("file_name", "last_modified").distinct()
@@ -91,10 +92,13 @@ def stream_new_files(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _replace_batch(batch, sink_path, batch_id)
-        if on_gate_open is not None:
-            seen = spark.read.parquet(sink_path).drop("batch_id")
-            if landing.gate_is_open(landing.load_gate(seen)):
-                on_gate_open(seen)
+        if on_gate_open is None:
+            return
+        done = _read_batches(spark, f"{sink_path}-loaded", FILE_VERSION)
+        waiting = _read_batches(spark, sink_path, FILE_VERSION).join(done, ["stage", "file_name", "last_modified"], "left_anti")
+        if landing.gate_is_open(landing.load_gate(waiting)):
+            on_gate_open(waiting)
+            waiting.write.mode("append").parquet(f"{sink_path}-loaded")
 
     query = (
         fresh.writeStream.foreachBatch(handle)
@@ -103,7 +107,7 @@ def stream_new_files(
         .start()
     )
     query.awaitTermination()
-    return _read_batches(spark, sink_path, "stage string, file_name string, last_modified timestamp")
+    return _read_batches(spark, sink_path, FILE_VERSION)
 
 
 # -- monthly totals of distinct gift lines ----------------------------------------------------
@@ -120,10 +124,13 @@ def streaming_gift_totals(gift_stream: DataFrame, rules: DataFrame, sink_path: s
     spark = gift_stream.sparkSession
     valid = gift_stream.where(dates.gift_ts("trans_date").isNotNull())
     named = identity.normalize_transactions(valid.select(*GIFT_KEY), rules)
-    distinct_lines = named.dropDuplicates(GIFT_KEY)
+    # Adding zero makes -0.0 and 0.0 one amount; JSON tells null from the text "null".
+    line = F.to_json(F.struct(*[F.col(c) + 0.0 if c == "amount" else F.col(c) for c in GIFT_KEY]))
+    distinct_lines = named.select(
+        dates.utc_month(dates.gift_ts("trans_date")).alias("month"), "amount", F.unhex(F.sha2(line, 256)).alias("line")
+    ).dropDuplicates(["line"])
     totals = (
-        distinct_lines.withColumn("month", dates.utc_month(dates.gift_ts("trans_date")))
-        .groupBy("month")
+        distinct_lines.groupBy("month")
         .agg(F.sum(F.col("amount").cast(MONEY)).alias("_total"), F.count(F.lit(1)).alias("gifts"))
         .select("month", F.col("_total").cast("double").alias("total_amount"), "gifts")
     )

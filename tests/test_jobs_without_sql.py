@@ -47,16 +47,17 @@ def test_approx_rfm_bins_rank_error_bounded(spark, folder):
             assert below - slack <= p <= _rank_share(values, q) + slack, (feature, p, q)
 
 
-def test_churn_model_beats_chance_on_held_out_donors(spark, folder):
+def test_churn_model_beats_recency_on_held_out_donors(spark, folder):
     chain = DonorChain(spark, folder)
     fitted = models.train_churn_model(chain.typed_norm, stream_jobs.CHURN_CUTOFF, chain.churn_days)
     assert fitted.test_rows > 0
-    assert fitted.test_auc > 0.5
+    assert fitted.test_auc > fitted.recency_auc > 0.5
 
 
-def test_churn_model_scores_every_current_monthly_donor(spark, folder):
+def test_churn_model_scores_every_monthly_donor_still_giving(spark, folder):
     scored = stream_jobs.churn_risk_model(spark, folder)
     rows = scored.collect()
+    assert rows and all(r["recency"] < 120 for r in rows)
     chain = DonorChain(spark, folder)
     feats = models.churn_features(chain.typed_norm, chain.as_of, chain.monthly_gap_days)
     assert sorted(r["family_name"] for r in rows) == sorted(r[0] for r in feats.select("family_name").collect())

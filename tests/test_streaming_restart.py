@@ -7,6 +7,7 @@ import tempfile
 from decimal import Decimal
 
 from givingscope import schemas
+from givingscope.plans import stream_jobs
 from givingscope.streaming import jobs
 
 FIRST = [
@@ -50,8 +51,8 @@ def _expected_totals(rows):
     return {m: (float(t), n) for m, (t, n) in out.items()}
 
 
-def _land(spark, folder, name, rows):
-    spark.createDataFrame(rows, schemas.GIFT_RECORDS).coalesce(1).write.parquet(os.path.join(folder, name))
+def _land(spark, folder, name, rows, schema=schemas.GIFT_RECORDS):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
 def test_gift_totals_survive_a_restart(spark):
@@ -97,3 +98,40 @@ def test_quarantine_routing_survives_a_restart(spark):
     typed_rows = spark.read.parquet(typed).collect()
     all_rows = FIRST + SECOND
     assert len(typed_rows) == sum(_valid(r[0]) for r in all_rows)
+
+
+def _list(spark, source, part, *files):
+    moment = dt.datetime(2024, 3, 1)
+    rows = [(name, stage, 1, moment, None) for stage, name in files]
+    _land(spark, f"{source}/stage_files.parquet", part, rows, schemas.STAGE_FILES)
+
+
+def test_load_starts_once_for_each_pair_of_new_files(spark, tmp_path):
+    spark.createDataFrame([], schemas.LOAD_MANIFEST).write.parquet(f"{tmp_path}/load_manifest.parquet")
+    manifest = spark.read.parquet(f"{tmp_path}/load_manifest.parquet")
+    loads = []
+
+    def run():
+        listing = jobs.read_stream(spark, f"{tmp_path}/stage_files.parquet/*", schemas.STAGE_FILES)
+        load = lambda new: loads.append(sorted(r.file_name for r in new.collect()))
+        return jobs.stream_new_files(listing, manifest, f"{tmp_path}/sink", f"{tmp_path}/checkpoint", load).count()
+
+    _list(spark, tmp_path, "a", ("donors_stage", "d1"))
+    assert (run(), loads) == (1, [])
+    _list(spark, tmp_path, "b", ("transactions_stage", "g1"))
+    assert (run(), loads) == (2, [["d1", "g1"]])
+    _list(spark, tmp_path, "c", ("transactions_stage", "g2"))
+    assert (run(), loads) == (3, [["d1", "g1"]])
+    _list(spark, tmp_path, "d", ("donors_stage", "d2"))
+    assert (run(), loads) == (4, [["d1", "g1"], ["d2", "g2"]])
+
+
+def test_jobs_called_again_read_only_new_files(spark, tmp_path):
+    spark.createDataFrame([], schemas.NAME_LOOKUP).write.parquet(f"{tmp_path}/name_lookup.parquet")
+    gifts = f"{tmp_path}/gift_records.parquet"
+    for new, rows in ((FIRST, FIRST), (SECOND, FIRST + SECOND)):
+        spark.createDataFrame(new, schemas.GIFT_RECORDS).coalesce(1).write.mode("append").parquet(gifts)
+        totals = stream_jobs.streaming_gift_totals(spark, str(tmp_path)).collect()
+        assert {r["month"]: (r["total_amount"], r["gifts"]) for r in totals} == _expected_totals(rows)
+        bad = stream_jobs.stream_gift_quarantine(spark, str(tmp_path))
+        assert bad.count() == sum(not _valid(r[0]) or r[4] is None for r in rows)
