@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions.numeric import MONEY
-from givingscope.functions.rows import one_row
+from givingscope.operators.containment import occurrences
 
 
 def household_names(donors: DataFrame) -> DataFrame:
@@ -50,20 +50,10 @@ def household_giving(households: DataFrame, gifts: DataFrame) -> DataFrame:
 
 
 def _rules_by_substrings(profiles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every substring of each name with a length some keyword has, equi-joined to the
-    keywords: work grows with names x keyword lengths, not with the number of rules. An
-    empty keyword has length 0 and occurs in every name."""
+    """Each name with the rules whose keyword occurs in it; an empty keyword occurs in all."""
     r = rules.select(F.col("rule_no").alias("_rule"), F.col("keyword").alias("_kw"), "city", "state", "country")
-    # The distinct keyword lengths (at most the longest keyword's length) as one array.
-    lengths = one_row(r.agg(F.collect_set(F.length("_kw")).alias("lens")))["lens"]
-    p = profiles.select(F.col("family_name").alias("_name")).where(F.col("_name").isNotNull()).distinct()
-    with_len = p.select("_name", F.explode(lengths).alias("_len")).where(F.length("_name") >= F.col("_len"))
-    subs = with_len.select(
-        "_name",
-        F.explode(F.sequence(F.lit(1), F.length("_name") - F.col("_len") + 1)).alias("_at"),
-        "_len",
-    ).select("_name", F.substring(F.col("_name"), F.col("_at"), F.col("_len")).alias("_kw")).distinct()
-    return subs.join(r, "_kw")
+    found = occurrences(profiles.select(F.col("family_name").alias("text")), r.select(F.col("_kw").alias("part")))
+    return found.select(F.col("text").alias("_name"), F.col("part").alias("_kw")).join(r, "_kw")
 
 
 def fill_location(profiles: DataFrame, rules: DataFrame) -> DataFrame:

@@ -103,9 +103,9 @@ def filter_gifts(
     return out
 
 
-def segment_overview(seg: DataFrame) -> DataFrame:
-    """Donors and total monetary per segment."""
-    return seg.groupBy("segment").agg(F.count(F.lit(1)).alias("donors"), exact_sum("monetary").alias("monetary"))
+def segment_overview(seg: DataFrame, *by: str) -> DataFrame:
+    """Donors and total monetary per segment (and per value of the columns ``by``)."""
+    return seg.groupBy(*by, "segment").agg(F.count(F.lit(1)).alias("donors"), exact_sum("monetary").alias("monetary"))
 
 
 def segment_share(overview: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ at most 1/accuracy of the donor count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
@@ -78,11 +78,21 @@ def segment_donors(
 ) -> DataFrame:
     """Behavioral features plus segment, r/f/m scores and the RFM string."""
     edges = one_row(bins_row(features, approximate).select("frequency_q", "monetary_q"))
+    return scored_donors(features, edges["frequency_q"], edges["monetary_q"], churn_days, lapse_factor)
+
+
+def scored_donors(
+    features: DataFrame,
+    frequency_q: Column,
+    monetary_q: Column,
+    churn_days: int = scoring.CHURN_DAYS,
+    lapse_factor: float = scoring.LAPSE_FACTOR,
+) -> DataFrame:
+    """:func:`segment_donors` by given quartile edges (arrays of three)."""
     monthly = F.col("is_monthly")
-    fq, mq = edges["frequency_q"], edges["monetary_q"]
     r = F.when(monthly, scoring.r_score("recency", "median_recent_interval", churn_days, lapse_factor))
-    f = F.when(monthly, scoring.quartile_score("frequency", fq[0], fq[1], fq[2]))
-    m = F.when(monthly, scoring.quartile_score("monetary", mq[0], mq[1], mq[2]))
+    f = F.when(monthly, scoring.quartile_score("frequency", *[frequency_q[i] for i in range(3)]))
+    m = F.when(monthly, scoring.quartile_score("monetary", *[monetary_q[i] for i in range(3)]))
     staged = features.select(
         *features.columns,
         r.alias("r_score"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope.functions.text import email_key, is_blank
-from givingscope.operators import gifts, graph, households, identity, ids, name_variants
+from givingscope.operators import gifts, graph, households, identity, ids, locations, name_matching, name_variants
 from givingscope.plans.chain import DonorChain
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
 
@@ -251,3 +251,22 @@ def pruned_donors(spark: SparkSession, source_dir: str) -> DataFrame:
     chain = DonorChain(spark, source_dir)
     located = households.fill_location(chain.donors_norm, chain.tables.location_hints)
     return located.select("family_name", "city", "state", "country")
+
+
+def standard_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State, country and postal code of normalised profiles in one spelling."""
+    return locations.standard_locations(DonorChain(spark, source_dir).donors_norm)
+
+
+def suggest_name_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New name rules for review: names with gifts but no profile, and the profile names
+    spelled almost alike."""
+    unplaced = gifts_without_profile(spark, source_dir)
+    return name_matching.suggest_rules(unplaced, DonorChain(spark, source_dir).donors_norm)
+
+
+def unify_donor_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Old and new donor names of both tables after telling apart people who share a name and
+    gathering each person's name variants by parts of their emails."""
+    t = DonorChain(spark, source_dir).tables
+    return name_matching.unify_names(t.donor_records, t.gift_records, t.name_lookup)

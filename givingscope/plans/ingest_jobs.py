@@ -87,6 +87,54 @@ def load_csv_exports(
     return load_new_files(spark, listing, manifest, donors, gifts, root, run_at)
 
 
+def write_normalised(spark: SparkSession, tables: dict, rules: DataFrame, root: str | None = None) -> None:
+    """Write the normalised tables and the duplicate flags from the raw ones in ``tables``, and
+    add them there."""
+
+    def write(df: DataFrame, name: str) -> None:
+        tables[name] = write_table(df, table_location(spark, name, root))
+
+    write(identity.normalize_donors(tables["donors_raw"], rules), "donors_norm")
+    write(identity.normalize_transactions(tables["transactions_raw"], rules), "transactions_norm")
+    write(identity.flag_shared(tables["donors_norm"], ["family_name", "email", "address_line_1"]), "donors_duplicates")
+
+
+def run_scheduled_load(
+    spark: SparkSession,
+    listing: DataFrame,
+    manifest: DataFrame,
+    donors: DataFrame,
+    gifts: DataFrame,
+    rules: DataFrame,
+    root: str | None = None,
+    run_at: str = RUN_AT,
+) -> dict:
+    """One cycle of the load: reload from all files listed, normalise, then record the new files.
+
+    Returns the written tables by name, none while one folder has nothing new. An exception
+    ends the cycle before the manifest is written, so that the next one loads the same files.
+    """
+    new = landing.new_files(listing, manifest)
+    if not landing.gate_is_open(landing.load_gate(new)):
+        return {}
+
+    def listed(lines: DataFrame, stage: str) -> DataFrame:
+        return lines.join(listing.where(F.col("stage") == stage).select("file_name"), "file_name", "left_semi")
+
+    tables = write_raw_tables(spark, listed(donors, landing.DONORS_STAGE), listed(gifts, landing.TRANSACTIONS_STAGE), root)
+    write_normalised(spark, tables, rules, root)
+    place = table_location(spark, "load_manifest", root)
+    return tables | {"load_manifest": landing.commit_manifest(manifest, new, instant(run_at), place)}
+
+
+def scheduled_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run one cycle of the scheduled load and report the rows of each table it wrote."""
+    t = DonorChain(spark, source_dir).tables
+    written = run_scheduled_load(spark, t.stage_files, t.load_manifest, t.donor_records, t.gift_records, t.name_lookup)
+    counts = [(name, table.count()) for name, table in written.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 TABLE_ORDER = [
     "donors_raw",
     "transactions_raw",
@@ -114,11 +162,7 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
         return write_table(df, table_location(spark, name, root))
 
     out = write_raw_tables(spark, chain.tables.donor_records, chain.tables.gift_records, root)
-    out["donors_norm"] = write(identity.normalize_donors(out["donors_raw"], rules), "donors_norm")
-    out["transactions_norm"] = write(identity.normalize_transactions(out["transactions_raw"], rules), "transactions_norm")
-    out["donors_duplicates"] = write(
-        identity.flag_shared(out["donors_norm"], ["family_name", "email", "address_line_1"]), "donors_duplicates"
-    )
+    write_normalised(spark, out, rules, root)
     typed = gifts.typed_gifts(out["transactions_norm"])
     write(gifts.undated_gifts(chain.tables.gift_records), "transactions_quarantine")
     out["donor_base_metrics"] = write(metrics.donor_base_metrics(typed, out["donors_norm"], as_of), "donor_base_metrics")

@@ -3,7 +3,8 @@
 Each ``<job>.sql`` file beside this module computes, over the input tables registered
 as views under their table names, the same rows as the job of that name. The files
 are written for DuckDB and serve as an independent statement of each job's result in
-the comparison tests.
+the comparison tests. Those that start with the line ``-- over donor_chain`` read the
+steps in ``shared/donor_chain.sql``, from name rules to segments, by their names.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+OVER_CHAIN = "-- over donor_chain\n"
 
 # Jobs that read one step of another job's result: (job whose SQL is the base, SQL over
 # that result registered as ``base``).
@@ -58,7 +60,11 @@ def _derived(base_sql: str, step_sql: str) -> str:
 def all_reference_sql() -> dict[str, str]:
     if not SQL_DIR.is_dir():
         return {}
+    chain = (SQL_DIR / "shared" / "donor_chain.sql").read_text()
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for name, sql in out.items():
+        if sql.startswith(OVER_CHAIN):
+            out[name] = f"with {chain}\nselect * from (\n{sql.removeprefix(OVER_CHAIN).strip().rstrip(';')}\n)"
     for name, (base, step) in DERIVED_SQL.items():
         if base in out:
             out[name] = _derived(out[base], step)

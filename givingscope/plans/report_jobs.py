@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope import schemas
-from givingscope.operators import ids, profile, quality, reports, stats
+from givingscope.operators import history, ids, profile, quality, reports, stats, yearly
 from givingscope.plans.chain import DonorChain
 from givingscope.sources.warehouse import table_location
 
@@ -103,6 +103,23 @@ def donor_retention_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.retention_by_cohort(DonorChain(spark, source_dir).typed_norm)
 
 
+def annual_giving_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly statement of each donor: gifts, refunds and net total, with the mailing address."""
+    chain = DonorChain(spark, source_dir)
+    return yearly.giving_statements(chain.tables.gift_records, chain.tables.name_lookup, chain.donors_norm)
+
+
+def giving_gains_and_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What new, recovered, upgraded, downgraded and lapsed donors changed from year to year."""
+    return yearly.gains_and_losses(yearly.yearly_totals(DonorChain(spark, source_dir).typed_norm))
+
+
+def segment_history(spark: SparkSession, source_dir: str, first: str = "2019-02-01", last: str = "2026-01-01") -> DataFrame:
+    """Donors and total giving per segment at the start of every month."""
+    chain = DonorChain(spark, source_dir)
+    return history.segment_history(chain.typed_norm, first, last, chain.monthly_gap_days, chain.churn_days, chain.lapse_factor)
+
+
 # -- statistics ---------------------------------------------------------------------------
 
 

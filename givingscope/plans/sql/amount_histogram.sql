@@ -1,31 +1,5 @@
-with rules as (
-    select distinct raw_name, canonical_name, reason, raw_email, payment_type from name_lookup
-),
-name_rule as (
-    select raw_name, min(canonical_name) as canonical
-    from rules where raw_email is null and raw_name is not null group by raw_name
-),
-email_rule as (
-    select raw_email, min(canonical_name) as canonical
-    from rules where raw_email is not null group by raw_email
-),
-payment_rule as (
-    select raw_name, payment_type, min(canonical_name) as canonical
-    from rules where payment_type is not null and raw_name is not null group by raw_name, payment_type
-),
-tn as (
-    select g.trans_date, coalesce(p.canonical, n.canonical, g.family_name) as family_name,
-           g.recurring, g.description, g.amount, g.currency_type, g.file_name
-    from gift_records g
-    left join name_rule n on g.family_name = n.raw_name
-    left join payment_rule p on g.family_name = p.raw_name and g.currency_type = p.payment_type
-),
-typed as (
-    select * from (
-        select *, case when regexp_full_match(trans_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}') then timezone('UTC', try_strptime(trans_date, '%Y-%m-%dT%H:%M:%S%z')) end as gift_ts from tn
-    ) where gift_ts is not null
-),
-pos as (select amount from typed where amount > 0)
+-- over donor_chain
+with pos as (select amount from typed where amount > 0)
 , v as (select log10(amount) as x from pos),
 b as (select min(x) as lo, (max(x) - min(x)) / 20 as w, count(*) as n from v),
 binned as (

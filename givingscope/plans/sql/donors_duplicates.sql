@@ -1,37 +1,5 @@
-with rules as (
-    select distinct raw_name, canonical_name, reason, raw_email, payment_type from name_lookup
-),
-name_rule as (
-    select raw_name, min(canonical_name) as canonical
-    from rules where raw_email is null and raw_name is not null group by raw_name
-),
-email_rule as (
-    select raw_email, min(canonical_name) as canonical
-    from rules where raw_email is not null group by raw_email
-),
-payment_rule as (
-    select raw_name, payment_type, min(canonical_name) as canonical
-    from rules where payment_type is not null and raw_name is not null group by raw_name, payment_type
-),
-dn_lines as (
-    select d.donor_type, coalesce(e.canonical, n.canonical, d.family_name) as family_name, d.email,
-           d.address_line_1, d.address_line_2, d.city, d.state, d.postal_code, d.country
-    from donor_records d
-    left join name_rule n on d.family_name = n.raw_name
-    left join email_rule e on d.email = e.raw_email
-),
-dn as (
-    select donor_type, family_name, email, address_line_1, address_line_2, city, state, postal_code, country
-    from (
-        select *, row_number() over (
-            partition by family_name
-            order by email asc nulls last, address_line_1 asc nulls last, city asc nulls last,
-                     state asc nulls last, postal_code asc nulls last, donor_type asc nulls last,
-                     address_line_2 asc nulls last, country asc nulls last) as rn
-        from dn_lines
-    ) where rn = 1
-),
-src as (select donor_type, family_name, email, address_line_1, address_line_2, city, state, postal_code, country from dn),
+-- over donor_chain
+with src as (select donor_type, family_name, email, address_line_1, address_line_2, city, state, postal_code, country from dn),
 shared as (
     select * from src s
     where s.family_name in (select family_name from src where family_name is not null group by family_name having count(*) > 1)
