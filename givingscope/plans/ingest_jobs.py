@@ -41,9 +41,12 @@ def load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.load_gate(detect_new_files(spark, source_dir))
 
 
-def write_raw_tables(spark: SparkSession, donors: DataFrame, gifts: DataFrame, root: str | None = None) -> dict:
-    """Write ``donors_raw`` and ``transactions_raw`` from all landed lines; return them by name."""
-    lines = {"donors_raw": donors.select(*PROFILE_COLUMNS), "transactions_raw": gifts.select(*GIFT_COLUMNS)}
+def write_raw_tables(
+    spark: SparkSession, donors: DataFrame, gifts: DataFrame, root: str | None = None, carried: tuple[str, ...] = ()
+) -> dict:
+    """Write ``donors_raw`` and ``transactions_raw`` from all landed lines, with the columns
+    ``carried`` besides their own; return them by name."""
+    lines = {"donors_raw": donors.select(*PROFILE_COLUMNS, *carried), "transactions_raw": gifts.select(*GIFT_COLUMNS, *carried)}
     return {name: write_table(table, table_location(spark, name, root)) for name, table in lines.items()}
 
 
@@ -55,6 +58,7 @@ def load_new_files(
     gifts: DataFrame,
     root: str | None = None,
     run_at: str = RUN_AT,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Reload the raw tables if both folders have new files, then record those files.
 
@@ -63,7 +67,7 @@ def load_new_files(
     """
     new = landing.new_files(listing, manifest)
     if landing.gate_is_open(landing.load_gate(new)):
-        write_raw_tables(spark, donors, gifts, root)
+        write_raw_tables(spark, donors, gifts, root, carried)
     else:
         new = new.limit(0)
     return landing.commit_manifest(manifest, new, instant(run_at), table_location(spark, "load_manifest", root))
@@ -78,13 +82,13 @@ def commit_load_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_csv_exports(
     spark: SparkSession, donors_folder: str, gifts_folder: str, manifest: DataFrame, root: str | None = None, run_at: str = RUN_AT
 ) -> DataFrame:
-    """:func:`load_new_files` for folders in which CSV exports land."""
+    """:func:`load_new_files` for folders in which CSV exports land; the tables keep ``file_name``."""
     listing = landing.list_folder(spark, donors_folder, landing.DONORS_STAGE).unionByName(
         landing.list_folder(spark, gifts_folder, landing.TRANSACTIONS_STAGE)
     )
     donors = read_export_csv(spark, donors_folder, schemas.DONORS_RAW)
     gifts = read_export_csv(spark, gifts_folder, schemas.TRANSACTIONS_RAW)
-    return load_new_files(spark, listing, manifest, donors, gifts, root, run_at)
+    return load_new_files(spark, listing, manifest, donors, gifts, root, run_at, ("file_name",))
 
 
 def write_normalised(spark: SparkSession, tables: dict, rules: DataFrame, root: str | None = None) -> None:

@@ -8,7 +8,7 @@ of the same job rewrites the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,27 +57,41 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return df
 
 
-def column_name(heading: str) -> str:
+def column_name(heading: Column) -> Column:
     """A heading in lower case, with ``_`` for each run of white space inside it."""
-    return "_".join(heading.lower().split())
+    bare = F.regexp_replace(F.lower(heading), r"(?U)^[\s\x{FEFF}]+|\s+$", "")
+    return F.regexp_replace(bare, r"(?U)\s+", "_")
 
 
 def read_export_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landed CSV exports as the columns of ``schema``, found by their headings.
+    """Read landed CSV exports as the columns of ``schema`` and ``file_name``.
 
-    Headings may be written freely (``Family Name``), see :func:`column_name`; other columns
-    are left out. All files need the same header line. Double-quote quoting; quoted fields may
-    hold commas and line breaks. A malformed line or number fails the read (no silent nulls),
-    so a reload never writes a partial table.
+    Each file has a line of headings, in any order and free spelling (``Family  Name``), see
+    :func:`column_name`; other columns are left out. Files of one folder have equally many
+    columns. Double-quote quoting; quoted fields may hold commas and line breaks. Empty text
+    is null. A malformed line or number or a file without headings fails the read, so a reload
+    never writes a partial table.
     """
     lines = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
+        spark.read.option("header", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("recursiveFileLookup", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    named = lines.toDF(*[column_name(heading) for heading in lines.columns])
-    return named.select([F.col(field.name).cast(field.dataType) for field in schema])
+    wanted = F.array(*[F.lit(field.name) for field in schema])
+    placed = lines.select(F.col("_metadata.file_path").alias("file_name"), F.array(*lines.columns).alias("cells"))
+    named = placed.withColumn("names", F.transform("cells", column_name))
+    is_heading = F.size(F.array_except(wanted, "names")) == 0
+    # One row for each file.
+    headings = named.where(is_heading).groupBy(F.col("file_name").alias("file")).agg(F.min("names").alias("headings"))
+    rows = named.where(~is_heading).join(headings, F.col("file_name") == F.col("file"), "left")
+    missing = F.raise_error(F.concat(F.lit("No headings of the table in "), F.col("file_name"))).cast("array<string>")
+    rows = rows.select("file_name", "cells", F.coalesce("headings", missing).alias("headings"))
+
+    def value(name: str) -> Column:
+        return F.nullif(F.get("cells", F.array_position("headings", name).cast("int") - 1), F.lit(""))
+
+    return rows.select(*[value(field.name).cast(field.dataType).alias(field.name) for field in schema], "file_name")

@@ -83,3 +83,22 @@ def test_base_metrics_are_tested(spark, data_root):
     assert "family_name" in base.columns
     for name in ("dq_unique_family_name", "dq_not_null"):
         spark.read.parquet(table_location(spark, name)).collect()
+
+
+def test_malformed_exports_keep_the_old_tables(spark, folders):
+    nothing = spark.createDataFrame([], schemas.LOAD_MANIFEST)
+    _load(spark, folders, nothing, "kept")
+    for bad in ("Amount,Trans Date\n1,2\n", GIFTS_CSV.replace("12.50", "twelve"), GIFTS_CSV.split("\n", 1)[1]):
+        (folders / "gifts" / "g2.csv").write_text(bad, encoding="utf-8")
+        with pytest.raises(Exception):
+            _load(spark, folders, nothing, "kept")
+        assert spark.read.parquet(str(folders / "kept" / "transactions_raw")).count() == 1
+
+
+def test_headings_stand_in_any_order(spark, folders):
+    swapped = 'family name , DESCRIPTION,amount,Recurring,Currency  Type,trans_date\n" Roy\\",,7,No,,2024-02-01T00:00:00+00:00\n'
+    (folders / "gifts" / "g2.csv").write_text(swapped, encoding="utf-8")
+    _load(spark, folders, spark.createDataFrame([], schemas.LOAD_MANIFEST), "mixed")
+    rows = {r.family_name: r for r in spark.read.parquet(str(folders / "mixed" / "transactions_raw")).collect()}
+    assert set(rows) == {"Moss, Ida", " Roy\\"}
+    assert (rows[" Roy\\"].amount, rows[" Roy\\"].description, rows["Moss, Ida"].amount) == (7.0, None, 12.5)
