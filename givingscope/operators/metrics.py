@@ -97,11 +97,6 @@ METRIC_COLUMNS = [
 ]
 
 
-def metrics_only(base: DataFrame) -> DataFrame:
-    """The name and metric columns of the base metrics, without profile columns."""
-    return base.select(*METRIC_COLUMNS)
-
-
 def donor_aggregates_wallclock(clean: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """The older notebook metrics over cleaned gifts (positive amounts, wall clock).
 

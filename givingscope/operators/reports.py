@@ -8,6 +8,8 @@ donor cannot skew it.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,16 @@ def approx_monthly_donors(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def written_near(lines: DataFrame, start: str, end: str) -> DataFrame:
+    """Gift lines whose date, as text, is at most a day outside a range of UTC dates.
+
+    No UTC offset moves a gift by more than a day, so none in the range is missing.
+    """
+    first = date.fromisoformat(start) - timedelta(days=1)
+    after = date.fromisoformat(end) + timedelta(days=2)
+    return lines.where((F.col("trans_date") >= first.isoformat()) & (F.col("trans_date") < after.isoformat()))
+
+
 def filter_gifts(
     typed: DataFrame,
     segmentation: DataFrame | None = None,

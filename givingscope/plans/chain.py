@@ -78,6 +78,13 @@ class DonorChain:
     def base_metrics(self) -> DataFrame:
         return metrics.donor_base_metrics(self.typed_norm, self.donors_norm, self.as_of)
 
+    @cached_property
+    def base_metrics_saved(self) -> DataFrame:
+        """The base metrics written once to the shared checkpoint folder, for jobs that read them
+        several times."""
+        checkpoint_dir(self.spark)
+        return self.base_metrics.checkpoint(eager=True)
+
     @cached_property
     def features(self) -> DataFrame:
         return cadence.behavioral_features(self.base_metrics, self.typed_norm, self.monthly_gap_days)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope import schemas
-from givingscope.operators import history, ids, profile, quality, reports, stats, yearly
+from givingscope.operators import gifts, history, identity, ids, profile, quality, reports, stats, yearly
 from givingscope.plans.chain import DonorChain
-from givingscope.sources.warehouse import table_location
 
 # -- reports ------------------------------------------------------------------------------
 
@@ -38,7 +37,10 @@ def monthly_trend_filtered(
 ) -> DataFrame:
     """Monthly trend of the gifts in a UTC date range from donors of chosen segments."""
     chain = DonorChain(spark, source_dir)
-    chosen = reports.filter_gifts(chain.typed_norm, chain.segmentation, start, end, list(segments))
+    # The text filter reaches the scan; the exact one follows on the parsed times.
+    near = reports.written_near(chain.tables.gift_records, start, end)
+    typed = gifts.typed_gifts(identity.normalize_transactions(near, chain.tables.name_lookup))
+    chosen = reports.filter_gifts(typed, chain.segmentation, start, end, list(segments))
     return reports.monthly_trend(chosen)
 
 
@@ -160,7 +162,7 @@ def outlier_donor_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _monthly(chain: DonorChain) -> DataFrame:
-    return chain.features.where(F.col("is_monthly"))
+    return chain.features_saved.where(F.col("is_monthly"))
 
 
 def rfm_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +198,7 @@ def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe the numeric columns of the donor base metrics."""
-    return profile.numeric_describe(DonorChain(spark, source_dir).base_metrics, NUMERIC_METRICS)
+    return profile.numeric_describe(DonorChain(spark, source_dir).base_metrics_saved, NUMERIC_METRICS)
 
 
 def profile_categorical(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,8 +227,3 @@ def dq_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     chain = DonorChain(spark, source_dir)
     written = chain.write(chain.base_metrics, "donor_base_metrics")
     return quality.schema_check(spark, written.schema, schemas.DONOR_BASE_METRICS)
-
-
-def written_base_metrics(spark: SparkSession) -> DataFrame:
-    """The base metrics table as last written to the warehouse."""
-    return spark.read.parquet(table_location(spark, "donor_base_metrics"))

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints that no table refers to any more are removed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # What streams remember is kept on disk instead of in the memory of executors.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
