@@ -6,11 +6,13 @@ estimates the decision from its own counts (Krichevsky-Trofimov), and the predic
 the estimates of all depths by how well each would have coded the training text.
 
 The counts of a finished training text fix that mixture for good, so it is computed once
-for each context and byte. Scoring a text is then a table lookup for each of its bytes.
+for each run of a context and the byte after it. Scoring a text is then a lookup of its runs.
 
-A context becomes a node when at least one byte in ``contexts`` of the training text
-follows it. So no depth has more than ``contexts`` nodes, whatever the size of the text;
-bytes after rarer contexts count at the longest suffix that is a node, in a leaf of its own.
+A context is a node if it occurs ``LEAST`` times or more, however long the training text
+is. Bytes after other contexts count at the longest suffix that is a node, in a leaf of its own.
+
+The tree is worked on in parts. Contexts that share their last ``top_depth + 1`` bytes make
+up one part, and a part needs the others only through the sums at the contexts above them all.
 """
 
 from __future__ import annotations
@@ -23,6 +25,13 @@ from givingscope.llm.words import Words, ranges
 
 END = 10
 _SPACE = 32
+#: A context met only once says no more than the leaf that it would be taken from.
+LEAST = 2
+
+
+def top_depth(depth: int) -> int:
+    """Length of the contexts at which the parts of a tree meet."""
+    return min(2, depth - 1)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -41,99 +50,113 @@ def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ContextTree:
-    """``child`` leads from a node and one more earlier byte to a node, or to -1.
+class Decisions:
+    """One of the eight decisions, after all contexts of one length.
 
-    ``log10`` has the log10 probability of each byte at each node.
+    A key is a context followed by the bits of the byte that are decided already. ``rest`` counts
+    what follows longer contexts that are no nodes; ``below`` adds up the weighted log
+    probabilities of those that are. Counts have a row for zeros and one for ones.
     """
 
-    depth: int
-    child: np.ndarray
-    log10: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    rest: np.ndarray
+    below: np.ndarray
+
+    def weigh(self, node: np.ndarray) -> None:
+        """Set what each context that is a ``node`` passes up and down."""
+        own = _block_probability(*self.counts)
+        self.node = node
+        self.weighted = np.logaddexp(own, _block_probability(*self.rest) + self.below) - np.log(2)
+        self.stays = np.exp(own - np.log(2) - self.weighted)
+
+    def shorter(self, bits: int) -> Decisions:
+        """The same decision after contexts without their oldest byte; keys keep ``bits`` bits."""
+        keys, self.parent = np.unique(self.keys & np.uint64((1 << bits) - 1), return_inverse=True)
+        add = lambda values: np.bincount(self.parent, values, len(keys))
+        return Decisions(keys, _each(add, self.counts), _each(add, self.counts * ~self.node), add(self.weighted * self.node))
+
+    def mix(self, above: np.ndarray) -> np.ndarray:
+        """Carry the mixture on from the contexts one byte shorter, given for each key.
+
+        Its rows are the probability of a one that is settled so far, the weight left for longer
+        contexts, and the probability if no longer context is a node.
+        """
+        settled, left, ending = above
+        settled = settled + left * self.stays * _estimate(self.counts)
+        left = left * (1 - self.stays)
+        return np.stack([settled, left, np.where(self.node, settled + left * _estimate(self.rest), ending)])
 
-    @staticmethod
-    def fit(depth: int, level: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray) -> ContextTree:
-        """Build the tree from how often each byte follows each context that is a node.
 
-        A context of ``level`` bytes is a number with its latest byte lowest. Each node's
-        shorter suffixes are nodes too; without any count the tree is the root alone.
-        """
-        keys = np.stack([level.astype(np.uint64), context.astype(np.uint64)], axis=1)
-        if not len(keys):
-            keys = np.zeros((1, 2), np.uint64)
-            nodes, node_of = keys, np.zeros(0, np.int64)
-        else:
-            nodes, node_of = np.unique(keys, axis=0, return_inverse=True)
-            node_of = node_of.ravel()
-        size, levels = len(nodes), nodes[:, 0].astype(np.int64)
-        by_level = [np.flatnonzero(levels == d) for d in range(depth + 1)]
-        parent = np.zeros(size, np.int64)
-        child = np.full((size, 256), -1, np.int32)
-        for d in range(1, depth + 1):
-            own = by_level[d]
-            contexts = nodes[own, 1]
-            shorter = nodes[by_level[d - 1], 1]
-            oldest = np.uint64(8 * (d - 1))
-            parent[own] = by_level[d - 1][np.searchsorted(shorter, contexts & np.uint64((1 << 8 * (d - 1)) - 1))]
-            child[parent[own], (contexts >> oldest).astype(np.int64)] = own
-        inner = (child >= 0).any(axis=1)
-        order = np.argsort(byte, kind="stable")
-        byte, node_of, count = byte[order], node_of[order], count[order].astype(float)
-        place = np.searchsorted(byte, np.arange(257))
-
-        def counts(lo: int, hi: int) -> np.ndarray:
-            rows = slice(place[lo], place[hi])
-            return np.bincount(node_of[rows], count[rows], size)
-
-        log10 = np.zeros((size, 256), np.float32)
-        for width in (256, 128, 64, 32, 16, 8, 4, 2):
-            for lo in range(0, 256, width):
-                mid = lo + width // 2
-                one = _decision(counts(lo, mid), counts(mid, lo + width), parent, by_level, inner)
-                log10[:, lo:mid] += np.log10(1 - one)[:, None]
-                log10[:, mid : lo + width] += np.log10(one)[:, None]
-        return ContextTree(depth, child, log10)
-
-    def score(self, stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text of a :func:`byte_stream`."""
-        node = np.zeros(len(stream), np.int32)
-        at = np.arange(self.depth, len(stream))
-        for back in range(1, self.depth + 1):
-            following = self.child[node[at], stream[at - back]]
-            known = following >= 0
-            at = at[known]
-            node[at] = following[known]
-        each = self.log10[node, stream].astype(float)
-        each[ranges(begins[:-1], np.full(len(begins) - 1, self.depth))] = 0
-        return np.add.reduceat(each, begins[:-1]) if len(begins) > 1 else np.zeros(0)
-
-
-def _decision(
-    zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, by_level: list[np.ndarray], inner: np.ndarray
-) -> np.ndarray:
-    """Probability of a one at each node, for one of the binary decisions.
-
-    At a node with children this is for contexts that go on with a byte that has no node.
+def _each(add, counts: np.ndarray) -> np.ndarray:
+    return np.stack([add(row) for row in counts])
+
+
+def _estimate(counts: np.ndarray) -> np.ndarray:
+    return (counts[1] + 0.5) / (counts.sum(axis=0) + 1)
+
+
+def _climb(lowest: list[Decisions], depth: int, until: int) -> list[list[Decisions]]:
+    """For each decision, its levels from ``depth`` up to ``until``; the last is not weighed yet."""
+    nodes, climbed = {}, []
+    for bit, level in enumerate(lowest):
+        levels = [level]
+        for d in range(depth, until, -1):
+            if not bit:
+                nodes[d] = level.keys[level.counts.sum(axis=0) >= LEAST]
+            level.weigh(np.isin(level.keys >> np.uint64(bit), nodes[d]))
+            level = level.shorter(8 * (d - 1) + bit)
+            levels.append(level)
+        climbed.append(levels)
+    return climbed
+
+
+def _part(runs: np.ndarray, times: np.ndarray, depth: int) -> tuple[list[list[Decisions]], list[np.ndarray]]:
+    """The levels of a part of the tree, and where each run stands in the lowest."""
+    lowest, places = [], []
+    for bit in range(8):
+        keys, place = np.unique(runs >> np.uint64(8 - bit), return_inverse=True)
+        one = (runs >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        counts = np.stack([np.bincount(place, times * which, len(keys)) for which in (~one, one)])
+        lowest.append(Decisions(keys, counts, counts, np.zeros(len(keys))))
+        places.append(place)
+    return _climb(lowest, depth, top_depth(depth)), places
+
+
+def part_sums(runs: np.ndarray, times: np.ndarray, depth: int) -> list[Decisions]:
+    """What a part of the tree adds to the contexts above it, for each decision.
+
+    A run is a number with its latest byte lowest. ``times`` is 0 for runs that are only scored.
+    """
+    return [levels[-1] for levels in _part(runs, times, depth)[0]]
+
+
+def fit_top(sums: list[Decisions], depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys and mixtures of the contexts at which the parts meet, from the sums of all parts.
+
+    Keys ascend, as :func:`score_runs` searches them.
     """
-    size = len(parent)
-    below = np.concatenate(by_level[1:])
-    rest_zeros = zeros - np.bincount(parent[below], zeros[below], size)
-    rest_ones = ones - np.bincount(parent[below], ones[below], size)
-    own, rest = _block_probability(zeros, ones), _block_probability(rest_zeros, rest_ones)
-    split, weighted = rest.copy(), own.copy()
-    for d in range(len(by_level) - 1, -1, -1):
-        at = by_level[d][inner[by_level[d]]]
-        weighted[at] = np.logaddexp(own[at], split[at]) - np.log(2)
-        if d:
-            split += np.bincount(parent[by_level[d]], weighted[by_level[d]], size)
-    stays = np.where(inner, np.exp(own - np.log(2) - weighted), 1.0)
-    estimate = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = stays * estimate, 1 - stays
-    for at in by_level[1:]:
-        above = parent[at]
-        mixed[at] = mixed[above] + left[above] * mixed[at]
-        left[at] *= left[above]
-    return np.clip(mixed + left * (rest_ones + 0.5) / (rest_zeros + rest_ones + 1), 1e-12, 1 - 1e-12)
+    found = []
+    for levels in _climb(sums, top_depth(depth), 0):
+        levels[-1].weigh(np.ones(len(levels[-1].keys), bool))
+        mixture = levels[-1].mix(np.array([[0.0], [1.0], [0.5]]))
+        for level in levels[-2::-1]:
+            mixture = level.mix(mixture[:, level.parent])
+        found.append((levels[0].keys, mixture))
+    return found
+
+
+def score_runs(runs: np.ndarray, times: np.ndarray, depth: int, top: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Log10 probability of the last byte of each run in a part of the tree."""
+    score = np.zeros(len(runs))
+    for bit, (levels, place) in enumerate(zip(*_part(runs, times, depth))):
+        keys, mixture = top[bit]
+        mixture = mixture[:, np.searchsorted(keys, levels[-1].keys)]
+        for level in levels[-2::-1]:
+            mixture = level.mix(mixture[:, level.parent])
+        one = np.clip(mixture[2], 1e-12, 1 - 1e-12)[place]
+        score += np.log10(np.where(runs >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+    return score
 
 
 def byte_stream(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,8 +178,8 @@ def byte_stream(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return stream, begins
 
 
-def grams(stream: np.ndarray, begins: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each run of ``depth`` bytes and a coded byte occurs.
+def byte_runs(stream: np.ndarray, begins: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each coded byte with the ``depth`` bytes before it, and where the runs of each text begin.
 
     A run is a number with its latest byte lowest.
     """
@@ -165,4 +188,4 @@ def grams(stream: np.ndarray, begins: np.ndarray, depth: int) -> tuple[np.ndarra
         runs[back:] |= stream[:-back].astype(np.uint64) << np.uint64(8 * back)
     coded = np.ones(len(stream), bool)
     coded[ranges(begins[:-1], np.full(len(begins) - 1, depth))] = False
-    return np.unique(runs[coded], return_counts=True)
+    return runs[coded], begins - depth * np.arange(len(begins))

@@ -107,6 +107,17 @@ def test_scores(documents, texts):
             assert row.score < 0
 
 
+def test_rare_contexts_are_learnt_from_long_corpora(spark):
+    """Ten occurrences teach a phrase, however much other text there is."""
+    phrase, other = "qxjzvkwpfg", "some other words " * 1000
+    rows = [(i, f"{phrase} {other}" if i < 12 else other) for i in range(150)]
+    rows += [(i, phrase) for i in range(150, 200) if not zlib.crc32(str(i).encode()) % 10]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [{row.doc_id: row.score for row in score_texts(frame, most_runs=most).collect()} for most in (1 << 20, 10)]
+    assert found[1] == pytest.approx(found[0])
+    assert all(found[0][i] > -6 for i, text in rows if text == phrase)
+
+
 def test_near_duplicates(documents, texts):
     sets = []
     for text in texts:
