@@ -1,6 +1,6 @@
-"""Judging URLs by rules, and the rest by what the rules say about similar URLs.
+"""Judging URLs by rules, and the rest by what is known of similar URLs.
 
-The labelled URLs of each host are put into a tree of path templates. A template keeps the
+Rules label the URLs that they fit, and the text of its page labels any other. The labelled URLs of each host are put into a tree of path templates. A template keeps the
 path segments that are common on their place and differ in purity from their neighbours;
 all others are wildcards. A template whose labelled URLs are nearly all bad is rejected.
 """
@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from givingscope.llm.quality_rules import CAPITALS
+from givingscope.llm.quality_rules import CAPITALS, measures
 from givingscope.llm.tables import pick, saved
 
 #: Rules as (verdict, host and start of the path).
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Words in the name of a host that mark its pages as bad examples.
+#: Words in the name of a host that mark its pages as bad examples, whatever their text.
 BAD_WORDS = ("casino", "cheap-pills", "free-bets", "spam", "ads-track")
+#: What a page does not show: comments, scripts, styles and its title. Left open, they go on to the end.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)\b.*?(?:</\1\s*>|\z)"
+_LINE_TAGS = r"(?i)</?(?:address|article|blockquote|br|div|dd|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^<>]*>"
+_OTHER_TAGS = r"</?[A-Za-z!][^<>]*>"
+#: Character references to other than ``&``, ``<`` and ``>``.
+_REFERENCES = r"&(?!(?:amp|lt|gt);)#?\w{1,31};"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -25,6 +31,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), CAPITALS, CAPITALS.lower()), part(2)
 
 
+def shown_text(html: Column) -> Column:
+    """The text that a page shows, a line for each block; a character reference counts as a full stop."""
+    for pattern, by in ((_HIDDEN, " "), (_LINE_TAGS, "\n"), (_OTHER_TAGS, ""), (_REFERENCES, ".")):
+        html = F.regexp_replace(html, pattern, by)
+    return html
+
+
+def poor_text() -> Column:
+    """Whether :func:`~givingscope.llm.quality_rules.measures` show too little, repeated or garbled text."""
+    return (
+        (F.col("n_words") < 50)
+        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+        | (100 * F.col("n_symbols") > 10 * F.col("n_words"))
+        | (100 * F.col("n_dup_lines") > 30 * F.col("n_lines"))
+    )
+
+
 def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -> Column:
     """The longest rule for a host or one above it whose path begins the URL's path."""
     found = F.lit(None).cast("string")
@@ -70,6 +93,7 @@ def judge_urls(
     pages: DataFrame,
     id: str = "page_id",
     url: str = "url",
+    html: str = "html",
     rules: tuple[tuple[str, str], ...] = RULES,
     bad_words: tuple[str, ...] = BAD_WORDS,
     depth: int = 3,
@@ -81,8 +105,9 @@ def judge_urls(
     """Block or allow each page by its URL.
 
     The longest fitting rule decides. A rule fits its host and all hosts below it, if the
-    URL's path begins with the rule's. Pages that a rule decides, and pages of hosts with one
-    of ``bad_words`` in their name, are the labelled examples of :func:`template_tree`. A page
+    URL's path begins with the rule's. Pages that a rule decides are labelled examples of
+    :func:`template_tree`; any other page is a bad one if its host has one of ``bad_words`` in its
+    name or if it has :func:`poor_text`, else a good one, and none if its ``html`` is null. A page
     without a rule is blocked if ``most_bad`` or more of its template's examples are bad, after
     one good and one bad example are added to them.
 
@@ -90,14 +115,18 @@ def judge_urls(
     path; such pages share a template. The path's first ``depth`` segments form its template.
     """
     host, path = host_and_path(F.col("url"))
-    parsed = pick(pages, id=id, url=url).select("id", host.alias("host"), path.alias("path"))
+    parsed = pick(pages, id=id, url=url, html=html).select("id", host.alias("host"), path.alias("path"), "html")
     parsed = parsed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    text = F.when(F.col("rule").isNull(), shown_text(F.col("html")))
+    page = F.struct("id", "host", "path", "rule", text.isNotNull().alias("has_text"))
+    judged = measures(parsed.select(page.alias("id"), "host", text.alias("text")))
+    parsed = judged.select("id.*", poor_text().alias("poor"))
     blocked = F.col("rule").isin([rule for verdict, rule in rules if verdict == "block"])
     bad_host = F.lit(False)
     for word in bad_words:
         bad_host = bad_host | F.col("host").contains(word)
-    bad = F.coalesce(blocked, bad_host)
-    good = F.col("rule").isNotNull() & ~bad
+    bad = F.coalesce(blocked, bad_host | (F.col("has_text") & F.col("poor")))
+    good = (F.col("rule").isNotNull() | F.col("has_text")) & ~bad
     segments = F.slice(F.split(F.ltrim(F.col("path"), F.lit("/")), "/"), 1, depth)
     parsed = saved(parsed.withColumns({"segments": segments, "bad": bad, "good": good, "blocked": blocked}), "parsed-urls")
 

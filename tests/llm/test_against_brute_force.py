@@ -215,12 +215,28 @@ def test_url_rules(spark):
         "http://x.net": ("x.net", "", None, "allow"),
         "no scheme": ("", "", None, "allow"),
     }
-    frame = spark.createDataFrame([(i, url) for i, url in enumerate(urls)], "page_id long, url string")
+    frame = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
     found = sorted(judge_urls(frame).collect())
     assert [(row.host, row.path, row.rule, row.verdict) for row in found] == list(urls.values())
 
 
+# Pages made up for the tests: one with plain prose, one that repeats itself.
+PROSE = f"<title>A</title><p>{' '.join(f'word{i}' for i in range(80))}</p>"
+JUNK = f"<title>A</title><p>{'buy now here ' * 30}</p>"
+
+
+def blocked(spark, rows):
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {row.page_id for row in found if row.verdict == "block"}
+
+
 def test_bad_template_is_rejected(spark):
-    rows = [(i, f"http://casino{i % 2}.org/en/{i}") for i in range(40)] + [(100 + i, f"http://fine.org/en/{i}") for i in range(40)]
-    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
-    assert {row.page_id for row in found if row.verdict == "block"} == set(range(40))
+    rows = [(i, f"http://casino{i % 2}.org/en/{i}", PROSE) for i in range(40)]
+    rows += [(100 + i, f"http://fine.org/en/{i}", PROSE) for i in range(40)]
+    assert blocked(spark, rows) == set(range(40))
+
+
+def test_junk_text_marks_a_host_of_any_name(spark):
+    rows = [(i, f"http://host{i % 2}.org/en/{i}", JUNK) for i in range(40)]
+    rows += [(100 + i, f"http://fine.org/en/{i}", PROSE) for i in range(40)]
+    assert blocked(spark, rows) == set(range(40))

@@ -53,7 +53,7 @@ OPERATORS = {
     "passages": lambda d: digest_kept(remove_repeats(d)),
     "token files": token_rows,
     "pieces": lambda d: encode_pieces(d, tokenizer_file("piece_bpe_32k.model")),
-    "urls": lambda d: judge_urls(d, id="doc_id", url="text"),
+    "urls": lambda d: judge_urls(d, id="doc_id", url="text", html="text"),
 }
 
 
