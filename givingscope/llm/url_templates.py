@@ -7,7 +7,7 @@ all others are wildcards. A template whose labelled URLs are nearly all bad is r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givingscope.llm.quality_rules import CAPITALS, measures
@@ -89,6 +89,23 @@ def template_tree(paths: DataFrame, depth: int, least_pages: int, least_share: f
     return paths
 
 
+def purity(depth: int) -> Column:
+    """Share of bad examples of each template, drawn towards that of the template above it.
+
+    A host counts by its own share. Each template below adds two examples with the share of
+    the one above, so a template with few examples is judged like its surroundings.
+    """
+    share = None
+    for level in range(depth + 1):
+        above = Window.partitionBy("host", F.substring_index("template", "/", level + 1))
+        bad, examples = F.sum("bad").over(above), F.sum(F.col("bad") + F.col("good")).over(above)
+        if share is None:
+            share = F.when(examples > 0, bad / examples)
+        else:
+            share = F.when(F.size(F.split("template", "/")) > level, (bad + 2 * share) / (examples + 2)).otherwise(share)
+    return share
+
+
 def judge_urls(
     pages: DataFrame,
     id: str = "page_id",
@@ -108,8 +125,7 @@ def judge_urls(
     URL's path begins with the rule's. Pages that a rule decides are labelled examples of
     :func:`template_tree`; any other page is a bad one if its host has one of ``bad_words`` in its
     name or if it has :func:`poor_text`, else a good one, and none if its ``html`` is null. A page
-    without a rule is blocked if ``most_bad`` or more of its template's examples are bad, after
-    one good and one bad example are added to them.
+    without a rule is blocked if the :func:`purity` of its template is ``most_bad`` or more.
 
     Returns a row for each input row. A null URL, or one without ``://``, has an empty host and
     path; such pages share a template. The path's first ``depth`` segments form its template.
@@ -127,13 +143,13 @@ def judge_urls(
         bad_host = bad_host | F.col("host").contains(word)
     bad = F.coalesce(blocked, bad_host | (F.col("has_text") & F.col("poor")))
     good = (F.col("rule").isNotNull() | F.col("has_text")) & ~bad
-    segments = F.slice(F.split(F.ltrim(F.col("path"), F.lit("/")), "/"), 1, depth)
+    segments = F.slice(F.filter(F.split("path", "/"), lambda segment: segment != ""), 1, depth)
     parsed = saved(parsed.withColumns({"segments": segments, "bad": bad, "good": good, "blocked": blocked}), "parsed-urls")
 
     paths = parsed.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"), F.count_if("good").alias("good"))
     known = saved(template_tree(paths, depth, least_pages, least_share, z), "path-templates")
-    purity = (F.sum("bad") + 1) / (F.sum("bad") + F.sum("good") + 2)
-    rejected = known.groupBy("host", "template").agg((purity >= most_bad).alias("rejected"))
+    templates = known.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    rejected = templates.select("host", "template", (purity(depth) >= most_bad).alias("rejected"))
     verdicts = known.join(rejected, ["host", "template"]).select("host", "segments", "template", "rejected")
     return parsed.join(verdicts, ["host", "segments"], "left").select(
         F.col("id").alias(id),

@@ -240,3 +240,9 @@ def test_junk_text_marks_a_host_of_any_name(spark):
     rows = [(i, f"http://host{i % 2}.org/en/{i}", JUNK) for i in range(40)]
     rows += [(100 + i, f"http://fine.org/en/{i}", PROSE) for i in range(40)]
     assert blocked(spark, rows) == set(range(40))
+
+
+def test_thin_template_is_judged_like_its_host(spark):
+    rows = [(i, f"http://casino.org/en/{i}", PROSE) for i in range(40)] + [(40, "http://casino.org/es/6632/", PROSE)]
+    rows += [(41, "http://m.casino.org/es/1/", PROSE), (42, "http://fine.org/es/1/", PROSE)]
+    assert blocked(spark, rows) == set(range(42))
