@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from givingscope.llm.collocations import collocations
 from givingscope.llm.language_model import score_texts
 from givingscope.llm.mixing import mix_sources
+from givingscope.llm.phrase_index import benchmark_matches, digest_items
 from givingscope.llm.piece_encoding import encode_pieces
 from givingscope.llm.quality_classifier import classify_quality
 from givingscope.llm.quality_rules import judge_documents
@@ -75,3 +77,13 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document."""
     return encode_pieces(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold phrases of the benchmark."""
+    return digest_items(benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark")))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read(spark, folder, "documents"))
