@@ -23,8 +23,8 @@ from givingscope.llm.tables import pick, saved
 from givingscope.llm.words import Words, mix64, ranges, slices
 
 #: A part has the stripes of about this much text; a task holds one part at a time.
-PART_BYTES = 12 << 20
-_SLICE_BYTES = 4 << 20
+PART_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 #: Phrases don't run over these characters; a line or page break ends them too.
@@ -58,7 +58,7 @@ def _stripes(depth: int, prefix: np.ndarray, word: np.ndarray, count: np.ndarray
     """
     part = _extended(prefix, word) % np.uint64(parts)
     order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.int64), kind="stable")
-    part, prefix, word, count = part[order], prefix[order], word[order], count[order].astype(np.int64)
+    part, prefix, word, count = part[order], prefix[order], word[order], count[order].astype(np.uint32)
     edges = lambda new: np.flatnonzero(np.concatenate([[True], new])) if len(order) else np.zeros(0, np.int64)
     rows, stripes = edges(part[1:] != part[:-1]), edges((part[1:] != part[:-1]) | (prefix[1:] != prefix[:-1]))
     sizes = np.diff(np.append(stripes, len(order))).astype(np.int32)
@@ -89,7 +89,7 @@ def _count(part: pa.RecordBatch, longest: int, parts: int) -> Iterator[pa.Record
         return
     document = words.text_of_word()
     language = part["root"].to_numpy().view(np.uint64)
-    breaks = np.concatenate([[0], np.cumsum(_IS_BREAK[words.data])])
+    breaks = np.concatenate([[0], np.cumsum(_IS_BREAK[words.data], dtype=np.int32)])
     piece = breaks[words.starts] + document
     hashes = words.hashes()
 
@@ -125,7 +125,7 @@ def _merge(stripes: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
         own = stripes.filter(pa.compute.equal(stripes["depth"], int(depth)))
         unpacked = lambda name, kind: np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in own[name]])
         prefix = np.repeat(unpacked("prefixes", np.uint64), unpacked("sizes", np.int32))
-        word, count = unpacked("words", np.uint64), unpacked("counts", np.int64)
+        word, count = unpacked("words", np.uint64), unpacked("counts", np.uint32).astype(np.int64)
         phrase = _extended(prefix, word)
         order = np.argsort(phrase, kind="stable")
         first = np.flatnonzero(np.concatenate([[True], phrase[order][1:] != phrase[order][:-1]]))

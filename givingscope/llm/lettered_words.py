@@ -19,11 +19,10 @@ def lettered_words(column: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> W
     """The longest runs of bytes with ``letters[byte]`` in each text, A to Z as a to z."""
     data, offsets = text_bytes(column)
     data = _LOWER[data]
-    # A gap before, between and after the texts keeps words from running over.
-    inner = np.zeros(len(data) + len(offsets) + 1, bool)
-    places = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
-    inner[places] = letters[data]
-    edges = np.flatnonzero(inner[1:] != inner[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    text = np.searchsorted(offsets[:-1] + np.arange(1, len(offsets)), starts, "right")
-    return Words(data, starts - text, ends - text, np.searchsorted(text, np.arange(1, len(offsets) + 1)), offsets)
+    inner = np.concatenate([[False], letters[data], [False]])
+    # Where a text begins, a word ends and another may start.
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(inner[1:] & (~inner[:-1] | cut))
+    ends = np.flatnonzero(inner[:-1] & (~inner[1:] | cut))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
