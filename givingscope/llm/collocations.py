@@ -24,7 +24,8 @@ from givingscope.llm.words import Words, mix64, ranges, slices
 
 #: A part has the stripes of about this much text; a task holds one part at a time.
 PART_BYTES = 8 << 20
-_SLICE_BYTES = 3 << 20
+#: Texts are counted together up to about this many bytes; more make fewer stripes.
+_TOGETHER_BYTES = 7 << 20
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 #: Phrases don't run over these characters; a line or page break ends them too.
@@ -82,7 +83,7 @@ def _stripes(depth: int, prefix: np.ndarray, word: np.ndarray, count: np.ndarray
     return pa.RecordBatch.from_arrays(columns, ["task", "depth", "prefixes", "sizes", "words", "counts", "names"])
 
 
-def _count(part: pa.RecordBatch, longest: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _count(part: pa.Table, longest: int, parts: int) -> Iterator[pa.RecordBatch]:
     """The stripes of a few texts: of their languages, of each word, of each pair of words, and so on."""
     words = lettered_words(part["text"], _LETTERS)
     if not len(words.starts):
@@ -94,7 +95,7 @@ def _count(part: pa.RecordBatch, longest: int, parts: int) -> Iterator[pa.Record
     hashes = words.hashes()
 
     roots, place, sizes = np.unique(language[document], return_index=True, return_counts=True)
-    yield _stripes(0, np.zeros(len(roots), np.uint64), roots, sizes, part["lang"].take(pa.array(document[place])), parts)
+    yield _stripes(0, np.zeros(len(roots), np.uint64), roots, sizes, part["lang"].combine_chunks().take(pa.array(document[place])), parts)
     # Words and phrases get small numbers within the batch, so that one 64-bit number has prefix and word.
     phrase = _extended(language[document], hashes)
     ids, place, number, sizes = np.unique(phrase, return_index=True, return_inverse=True, return_counts=True)
@@ -119,6 +120,20 @@ def _count(part: pa.RecordBatch, longest: int, parts: int) -> Iterator[pa.Record
         ids = np.append(_extended(prefix, word), np.uint64(0))
 
 
+def _together(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows put together until they have about :data:`_TOGETHER_BYTES` of text."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, column, _TOGETHER_BYTES // 4):
+            held.append(part)
+            size += part[column].nbytes
+            if size >= _TOGETHER_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _merge(stripes: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
     """Add up the stripes of equal prefixes, and keep the words that follow ``least`` times or more."""
     for depth in np.unique(stripes["depth"].to_numpy()):
@@ -149,9 +164,8 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int, part_bytes:
     parts = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", _SLICE_BYTES):
-                yield from _count(part, longest, parts)
+        for part in _together(batches, "text"):
+            yield from _count(part, longest, parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stripes in whole_tasks(batches, 1):
