@@ -20,21 +20,20 @@ from givingscope.operators import cadence, gifts, identity, metrics, quality, rf
 from givingscope.schemas import DONOR_BASE_METRICS, GIFT_COLUMNS
 from givingscope.session import checkpoint_dir
 from givingscope.sources.tables import InputTables
-from givingscope.sources.warehouse import table_location, write_table
+from givingscope.sources.versions import Load, write_table
 
 AS_OF = metrics.AS_OF
 
 
-def write_data_tests(base: DataFrame, root: str | None = None) -> None:
+def write_data_tests(load: Load, base: DataFrame) -> None:
     """Run the data tests on the base metrics and write what each finds as its own table."""
-    spark = base.sparkSession
     tests = {
         "dq_unique_family_name": quality.unique_check(base, "family_name"),
         "dq_not_null": quality.not_null_check(base),
-        "dq_schema": quality.schema_check(spark, base.schema, DONOR_BASE_METRICS),
+        "dq_schema": quality.schema_check(load.spark, base.schema, DONOR_BASE_METRICS),
     }
     for name, found in tests.items():
-        write_table(found, table_location(spark, name, root))
+        load.write(found, name)
 
 
 @dataclass
@@ -111,4 +110,4 @@ class DonorChain:
 
     # -- materialisation --------------------------------------------------------------
     def write(self, df: DataFrame, table: str, root: str | None = None) -> DataFrame:
-        return write_table(df, table_location(self.spark, table, root))
+        return write_table(df, table, root)

@@ -9,6 +9,7 @@ from givingscope.functions.text import email_key, is_blank
 from givingscope.operators import gifts, graph, households, identity, ids, locations, name_matching, name_variants
 from givingscope.plans.chain import DonorChain
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
+from givingscope.sources.warehouse import export_csv, export_location
 
 SHARED_COLUMNS = ["family_name", "email", "address_line_1"]
 
@@ -115,8 +116,6 @@ def _transactions_with_id(chain: DonorChain) -> DataFrame:
 def anonymized_donors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Donor metrics keyed by donor id, without names or contact details; exported as
     CSV with a header."""
-    from givingscope.sources.warehouse import export_csv, table_location
-
     chain = DonorChain(spark, source_dir)
     base = chain.write(chain.base_metrics, "donor_base_metrics")
     id_map = ids.donor_ids(base)
@@ -136,17 +135,15 @@ def anonymized_donors(spark: SparkSession, source_dir: str) -> DataFrame:
         "recency",
     )
     out = chain.write(out, "anonymized_donors")
-    export_csv(out, table_location(spark, "exports/anonymized_donors"))
+    export_csv(out, export_location(spark, "anonymized_donors"))
     return out
 
 
 def anonymized_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed gifts keyed by donor id, without names or notes; exported as CSV."""
-    from givingscope.sources.warehouse import export_csv, table_location
-
     chain = DonorChain(spark, source_dir)
     out = chain.write(_transactions_with_id(chain).drop("family_name"), "anonymized_transactions")
-    export_csv(out, table_location(spark, "exports/anonymized_transactions"))
+    export_csv(out, export_location(spark, "anonymized_transactions"))
     return out
 
 

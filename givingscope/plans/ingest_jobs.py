@@ -3,17 +3,21 @@ the full refresh chain and the incremental metrics merge."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope import schemas
 from givingscope.functions.dates import instant
 from givingscope.operators import cadence, gifts, identity, metrics, rfm
+from givingscope.operators.donor_state import donor_state, metrics_of_state
 from givingscope.plans.chain import DonorChain, write_data_tests
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
 from givingscope.session import new_run_dir
 from givingscope.sources import landing
-from givingscope.sources.warehouse import read_export_csv, table_location, write_table
+from givingscope.sources.versions import Load, open_tables
+from givingscope.sources.warehouse import read_export_csv
 
 RUN_AT = "2026-01-01T00:00:00Z"
 
@@ -41,13 +45,11 @@ def load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.load_gate(detect_new_files(spark, source_dir))
 
 
-def write_raw_tables(
-    spark: SparkSession, donors: DataFrame, gifts: DataFrame, root: str | None = None, carried: tuple[str, ...] = ()
-) -> dict:
+def write_raw_tables(load: Load, donors: DataFrame, gifts: DataFrame, carried: tuple[str, ...] = ()) -> dict:
     """Write ``donors_raw`` and ``transactions_raw`` from all landed lines, with the columns
     ``carried`` besides their own; return them by name."""
     lines = {"donors_raw": donors.select(*PROFILE_COLUMNS, *carried), "transactions_raw": gifts.select(*GIFT_COLUMNS, *carried)}
-    return {name: write_table(table, table_location(spark, name, root)) for name, table in lines.items()}
+    return {name: load.write(table, name) for name, table in lines.items()}
 
 
 def load_new_files(
@@ -60,17 +62,20 @@ def load_new_files(
     run_at: str = RUN_AT,
     carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Reload the raw tables if both folders have new files, then record those files.
+    """Reload the raw tables if both folders have new files, and record those files.
 
-    While one folder has nothing new, no table is loaded and the manifest stays as it is.
-    Returns the manifest, written as ``load_manifest``.
+    The tables and the record become current in one step. While one folder has nothing new, no
+    table is loaded and the manifest stays as it is. Returns the manifest, written as ``load_manifest``.
     """
+    load = Load(spark, root)
     new = landing.new_files(listing, manifest)
     if landing.gate_is_open(landing.load_gate(new)):
-        write_raw_tables(spark, donors, gifts, root, carried)
+        write_raw_tables(load, donors, gifts, carried)
     else:
         new = new.limit(0)
-    return landing.commit_manifest(manifest, new, instant(run_at), table_location(spark, "load_manifest", root))
+    recorded = landing.write_manifest(load, manifest, new, instant(run_at))
+    load.publish()
+    return recorded
 
 
 def commit_load_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,12 +96,12 @@ def load_csv_exports(
     return load_new_files(spark, listing, manifest, donors, gifts, root, run_at, ("file_name",))
 
 
-def write_normalised(spark: SparkSession, tables: dict, rules: DataFrame, root: str | None = None) -> None:
+def write_normalised(load: Load, tables: dict, rules: DataFrame) -> None:
     """Write the normalised tables and the duplicate flags from the raw ones in ``tables``, and
     add them there."""
 
     def write(df: DataFrame, name: str) -> None:
-        tables[name] = write_table(df, table_location(spark, name, root))
+        tables[name] = load.write(df, name)
 
     write(identity.normalize_donors(tables["donors_raw"], rules), "donors_norm")
     write(identity.normalize_transactions(tables["transactions_raw"], rules), "transactions_norm")
@@ -115,8 +120,9 @@ def run_scheduled_load(
 ) -> dict:
     """One cycle of the load: reload from all files listed, normalise, then record the new files.
 
-    Returns the written tables by name, none while one folder has nothing new. An exception
-    ends the cycle before the manifest is written, so that the next one loads the same files.
+    Returns the written tables by name, none while one folder has nothing new. All become current
+    together at the end. An exception before that leaves the old tables and the old manifest, so that
+    the next cycle loads the same files.
     """
     new = landing.new_files(listing, manifest)
     if not landing.gate_is_open(landing.load_gate(new)):
@@ -125,10 +131,12 @@ def run_scheduled_load(
     def listed(lines: DataFrame, stage: str) -> DataFrame:
         return lines.join(listing.where(F.col("stage") == stage).select("file_name"), "file_name", "left_semi")
 
-    tables = write_raw_tables(spark, listed(donors, landing.DONORS_STAGE), listed(gifts, landing.TRANSACTIONS_STAGE), root)
-    write_normalised(spark, tables, rules, root)
-    place = table_location(spark, "load_manifest", root)
-    return tables | {"load_manifest": landing.commit_manifest(manifest, new, instant(run_at), place)}
+    load = Load(spark, root)
+    tables = write_raw_tables(load, listed(donors, landing.DONORS_STAGE), listed(gifts, landing.TRANSACTIONS_STAGE))
+    write_normalised(load, tables, rules)
+    tables["load_manifest"] = landing.write_manifest(load, manifest, new, instant(run_at))
+    load.publish()
+    return tables
 
 
 def scheduled_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,18 +163,17 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
     """Run the whole chain, each step reading the table the previous step wrote.
 
     Order: raw loads, normalisation, duplicate flags, base metrics, behavioral features,
-    RFM segments; an exception stops the chain at the failing step. The data tests run
-    on the base metrics after the models and are written next to them. Returns the
-    written tables by name.
+    RFM segments. The data tests run on the base metrics after the models and are written
+    next to them. All tables become current together; an exception stops the chain at the
+    failing step and leaves the old ones. Returns the written tables by name.
     """
     chain = DonorChain(spark, source_dir, as_of=as_of)
     rules = chain.tables.name_lookup
 
-    def write(df, name):
-        return write_table(df, table_location(spark, name, root))
-
-    out = write_raw_tables(spark, chain.tables.donor_records, chain.tables.gift_records, root)
-    write_normalised(spark, out, rules, root)
+    load = Load(spark, root)
+    write = load.write
+    out = write_raw_tables(load, chain.tables.donor_records, chain.tables.gift_records)
+    write_normalised(load, out, rules)
     typed = gifts.typed_gifts(out["transactions_norm"])
     write(gifts.undated_gifts(chain.tables.gift_records), "transactions_quarantine")
     out["donor_base_metrics"] = write(metrics.donor_base_metrics(typed, out["donors_norm"], as_of), "donor_base_metrics")
@@ -176,7 +183,8 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
     out["donor_segmentation_rfm"] = write(
         rfm.segment_donors(out["donor_behavioral_features"], chain.churn_days, chain.lapse_factor), "donor_segmentation_rfm"
     )
-    write_data_tests(out["donor_base_metrics"], root)
+    write_data_tests(load, out["donor_base_metrics"])
+    load.publish()
     return out
 
 
@@ -187,17 +195,7 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-# -- incremental merge of new gift files into the donor metrics ---------------------------
-
-METRICS_BUCKETS = 64
-
-
-def _bucket(col="family_name", buckets: int = METRICS_BUCKETS):
-    return F.pmod(F.xxhash64(F.coalesce(F.col(col), F.lit("\u0000null"))), F.lit(buckets)).cast("int")
-
-
-def _metrics(norm_lines: DataFrame, as_of: str) -> DataFrame:
-    return metrics.donor_metrics(gifts.typed_gifts(norm_lines), as_of)
+# -- donor metrics kept up to date from new gift files --------------------------------------
 
 
 def merge_new_gift_files(
@@ -206,77 +204,105 @@ def merge_new_gift_files(
     rules: DataFrame,
     listing: DataFrame,
     manifest: DataFrame,
-    table_path: str,
-    manifest_path: str,
+    root: str | None = None,
     run_at: str = RUN_AT,
     as_of: str = metrics.AS_OF,
 ) -> DataFrame:
-    """Merge the lines of newly landed gift files into a donor metrics table.
+    """Merge newly landed gift files into the table ``donor_metrics`` and return it.
+
+    ``donor_state`` holds what the metrics need of all earlier gifts, and ``donor_state_files`` the
+    files that are in it. Only lines of files that are not are read. Their state is appended, and
+    donors named in them get new metrics; all others keep their rows. If a file replaces one that was
+    merged before, or if there is no state yet, the state is built anew from all listed files.
 
-    The table is partitioned by a hash bucket of the donor name. Donors with lines in a
-    new file are recomputed from all their lines (prior and new), so a rerun after a
-    stop gives the same rows; only the buckets holding such donors are rewritten
-    (dynamic partition overwrite), every other bucket stays as it is. After the merge the
-    manifest records the gift files merged, and no donor files.
+    The tables and the record of the files in ``donor_metrics_manifest`` become current together, so
+    a rerun after a stop starts from the same state.
     """
-    new = landing.new_files(listing, manifest)
-    new_names = new.select("file_name")
-    listed = listing.select("file_name")
-    lines = gift_lines.join(listed, "file_name", "left_semi")
-    new_lines = lines.join(new_names, "file_name", "left_semi")
-    touched = (
-        identity.normalize_transactions(new_lines, rules)
-        .select("family_name")
-        .distinct()
-        .select("family_name", _bucket().alias("name_bucket"))
-    )
-    touched_keys = touched.select(F.col("family_name").alias("_t"))
-    norm_lines = identity.normalize_transactions(lines, rules)
-    touched_lines = norm_lines.join(touched_keys, norm_lines["family_name"].eqNullSafe(touched_keys["_t"]), "left_semi")
-    recomputed = _metrics(touched_lines, as_of).withColumn("name_bucket", _bucket())
-
-    prior = spark.read.parquet(table_path)
-    buckets = touched.select("name_bucket").distinct()
-    kept = (
-        prior.join(buckets, "name_bucket", "left_semi")
-        .join(touched_keys, prior["family_name"].eqNullSafe(touched_keys["_t"]), "left_anti")
-    )
-    changed = kept.unionByName(recomputed.select(*kept.columns))
-    stage = new_run_dir(spark, "merge")
-    changed.write.mode("errorifexists").partitionBy("name_bucket").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("name_bucket")
-        .parquet(table_path)
-    )
-    merged = new.where(F.col("stage") == landing.TRANSACTIONS_STAGE)
-    landing.commit_manifest(manifest, merged, instant(run_at), manifest_path)
-    return spark.read.parquet(table_path).drop("name_bucket")
+    load = Load(spark, root)
+    files = listing.where(F.col("stage") == landing.TRANSACTIONS_STAGE).select("file_name", "last_modified")
+    try:
+        held = open_tables(spark, ["donor_state_files", "donor_metrics"], root)
+    except KeyError:
+        held = None
+    fresh = files
+    if held:
+        merged = held["donor_state_files"]
+        fresh = files.join(merged, ["file_name", "last_modified"], "left_anti")
+        if not fresh.join(merged, "file_name", "left_semi").isEmpty():
+            held, fresh = None, files
+    lines = gift_lines.join(fresh.select("file_name"), "file_name", "left_semi")
+    found = donor_state(gifts.typed_gifts(identity.normalize_transactions(lines, rules)))
+    add = load.append if held else load.write
+    state = add(found, "donor_state")
+    add(fresh, "donor_state_files")
+    if held:
+        # Read back what was written, instead of finding the names in the gift lines again.
+        names = spark.read.schema(found.schema).parquet(load.folder("donor_state")).select(F.col("family_name").alias("named")).distinct()
+        touched = lambda table, how: table.join(names, table["family_name"].eqNullSafe(names["named"]), how)
+        changed = metrics_of_state(touched(state, "left_semi"), as_of)
+        table = load.write(touched(held["donor_metrics"], "left_anti").unionByName(changed), "donor_metrics")
+    else:
+        table = load.write(metrics_of_state(state, as_of), "donor_metrics")
+    new = landing.new_files(listing, manifest).where(F.col("stage") == landing.TRANSACTIONS_STAGE)
+    landing.write_manifest(load, manifest, new, instant(run_at), "donor_metrics_manifest")
+    load.publish()
+    return table
 
 
-def upsert_donor_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_donor_metrics(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Donor metrics after merging the gift files that landed since the last load.
 
-    The prior table is built from the gift files whose current version the manifest
-    records, then the new files are merged in.
+    The metrics before that are those of the gift files whose current version the manifest records.
+    The tables go below ``root``, or a new folder, as those of one source don't suit another.
     """
     t = DonorChain(spark, source_dir).tables
     listing, manifest = t.stage_files, t.load_manifest
     loaded = listing.join(manifest.select("file_name", "last_modified"), ["file_name", "last_modified"], "left_semi")
-    prior_lines = t.gift_records.join(loaded.select("file_name"), "file_name", "left_semi")
-    table_path = table_location(spark, "donor_metrics")
-    prior_norm = identity.normalize_transactions(prior_lines, t.name_lookup)
-    prior = _metrics(prior_norm, metrics.AS_OF).withColumn("name_bucket", _bucket())
-    write_table(prior.repartition("name_bucket"), table_path + "_prior")
-    spark.read.parquet(table_path + "_prior").write.mode("overwrite").partitionBy("name_bucket").parquet(table_path)
-    return merge_new_gift_files(
-        spark,
-        t.gift_records,
-        t.name_lookup,
-        listing,
-        manifest,
-        table_path,
-        table_location(spark, "donor_metrics_manifest"),
-    )
+    root = root or new_run_dir(spark, "donor-metrics")
+    merge_new_gift_files(spark, t.gift_records, t.name_lookup, loaded, manifest, root)
+    return merge_new_gift_files(spark, t.gift_records, t.name_lookup, listing, manifest, root)
+
+
+# -- reloading while others read ----------------------------------------------------------------
+
+
+class LoadStopped(Exception):
+    """A load that ends before all its tables are written."""
+
+
+def reload_under_readers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What readers get who opened the raw tables before, between and after reloads.
+
+    The files loaded before are followed by all files listed now, then by a load that stops halfway.
+    Every reader reads only after all of that. The tables are kept apart from those of other jobs.
+    """
+    t = DonorChain(spark, source_dir).tables
+    root = new_run_dir(spark, "reloads")
+    recorded = t.stage_files.join(t.load_manifest.select("file_name", "last_modified"), ["file_name", "last_modified"], "left_semi")
+    names = ["donors_raw", "transactions_raw"]
+
+    def reload(files: DataFrame, stop: bool = False) -> None:
+        load = Load(spark, root)
+        donors, gifts_ = (lines.join(files.select("file_name"), "file_name", "left_semi") for lines in (t.donor_records, t.gift_records))
+        if stop:
+            load.write(donors.select(*PROFILE_COLUMNS), "donors_raw")
+            raise LoadStopped
+        write_raw_tables(load, donors, gifts_)
+        load.publish()
+
+    reload(recorded)
+    readers = {"early": open_tables(spark, names, root)}
+    reload(t.stage_files)
+    readers["late"] = open_tables(spark, names, root)
+    try:
+        reload(t.stage_files.limit(0), stop=True)
+    except LoadStopped:
+        readers["after_stop"] = open_tables(spark, names, root)
+    counts = [
+        table.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("family_name").alias("names")).select(
+            F.lit(reader).alias("reader"), F.lit(name).alias("table_name"), "row_count", "names"
+        )
+        for reader, tables in readers.items()
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from givingscope.operators import cadence, gifts, metrics, rfm
 from givingscope.plans.chain import DonorChain, write_data_tests
 from givingscope.schemas import GIFT_COLUMNS
+from givingscope.sources.versions import Load
 
 
 def normalize_donors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,8 +33,10 @@ def donor_base_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per canonical donor metrics plus profile, written as ``donor_base_metrics`` with the
     findings of its data tests beside it."""
     chain = DonorChain(spark, source_dir)
-    base = chain.write(chain.base_metrics, "donor_base_metrics")
-    write_data_tests(base)
+    load = Load(spark)
+    base = load.write(chain.base_metrics, "donor_base_metrics")
+    write_data_tests(load, base)
+    load.publish()
     return base
 
 

@@ -4,7 +4,7 @@ record of what was loaded.
 A file version is its name plus its modification time. A version is new when the load
 manifest has no row for exactly that version; a file replaced since its last load is new
 again. The load runs only when both input folders have something new, and the manifest
-is extended only after the raw tables were written, so a restart neither skips nor
+is extended in the step that makes the raw tables current, so a restart neither skips nor
 repeats a file.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givingscope.sources.warehouse import write_table
+from givingscope.sources.versions import Load
 
 DONORS_STAGE = "donors_stage"
 TRANSACTIONS_STAGE = "transactions_stage"
@@ -72,11 +72,11 @@ def gate_is_open(gate: DataFrame) -> bool:
     return bool(gate.select("run").first()["run"])
 
 
-def commit_manifest(manifest: DataFrame, loaded: DataFrame, run_at: Column, path: str) -> DataFrame:
-    """Write the manifest with the versions just ``loaded`` added to ``path``; return it.
+def write_manifest(load: Load, manifest: DataFrame, loaded: DataFrame, run_at: Column, name: str = "load_manifest") -> DataFrame:
+    """Write the manifest with the file versions just ``loaded`` added, as a table of the load.
 
-    Call only after the tables are written. After a stop before this call the same versions
-    are still new, and a rerun writes the same manifest; a rerun after it finds none.
+    It becomes current together with the tables that hold these files. After a stop before
+    that the same versions are still new, and a rerun writes the same manifest.
     """
     added = loaded.select("file_name", "last_modified", run_at.alias("loaded_at"))
-    return write_table(manifest.select("file_name", "last_modified", "loaded_at").unionByName(added), path)
+    return load.write(manifest.select("file_name", "last_modified", "loaded_at").unionByName(added), name)

@@ -1,10 +1,4 @@
-"""Writing and reading warehouse tables and CSV exports.
-
-Tables are parquet folders replaced as a whole (full reload). A reload first lands the
-new content in a fresh staging folder under the shared checkpoint folder and only then
-replaces the target, so a failed read never leaves a truncated table behind, and a rerun
-of the same job rewrites the same content.
-"""
+"""Writing CSV exports, and reading those that land."""
 
 from __future__ import annotations
 
@@ -12,36 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from givingscope.session import new_run_dir, warehouse_dir
-
-
-def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Folder of a named warehouse table (under the session warehouse unless ``root``)."""
-    return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
-
-
-def write_table(df: DataFrame, path: str, staged: bool = True) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table.
-
-    With ``staged`` the rows are first written to a new staging folder; the target is
-    replaced from that copy only after the whole input was read without error.
-    """
-    spark = df.sparkSession
-    if not staged:
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    stage = new_run_dir(spark, "stage")
-    df.write.mode("errorifexists").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, stage)
-    return spark.read.parquet(path)
+from givingscope.session import warehouse_dir
 
 
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a staging folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def export_location(spark: SparkSession, name: str) -> str:
+    """Folder of a named export below the session's warehouse."""
+    return f"{warehouse_dir(spark)}/exports/{name}"
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from givingscope import schemas
 from givingscope.plans import ingest_jobs, model_jobs
-from givingscope.sources.warehouse import table_location
+from givingscope.sources.versions import read_table
 
 DONORS_CSV = (
     '\ufeffDonor Type,Family Name,Email,Address Line 1,Address  Line 2,City,State,Postal Code,Country,Notes\n'
@@ -36,11 +36,11 @@ def _load(spark, folders, manifest, root):
 def test_csv_exports_load_once(spark, folders):
     first = _load(spark, folders, spark.createDataFrame([], schemas.LOAD_MANIFEST), "first")
     assert sorted(r.file_name.rsplit("/", 1)[1] for r in first.collect()) == ["d1.csv", "g1.csv"]
-    donors = {r.family_name: r for r in spark.read.parquet(str(folders / "first" / "donors_raw")).collect()}
+    donors = {r.family_name: r for r in read_table(spark, "donors_raw", str(folders / "first")).collect()}
     assert set(donors) == {"Moss, Ida", 'Ana "Nan" Roy'}
     assert donors["Moss, Ida"].donor_type == "Household"
     assert donors["Moss, Ida"].address_line_1 == "1 Elm St\nRear door"
-    (gift,) = spark.read.parquet(str(folders / "first" / "transactions_raw")).collect()
+    (gift,) = read_table(spark, "transactions_raw", str(folders / "first")).collect()
     assert (gift.amount, gift.description) == (12.5, "for the garden, and the\nlibrary")
 
     # With all files recorded nothing is loaded again, nor with new files in one folder only.
@@ -54,15 +54,15 @@ def test_csv_exports_load_once(spark, folders):
     (folders / "donors" / "d2.csv").write_text(DONORS_CSV, encoding="utf-8")
     both = _load(spark, folders, first, "again")
     assert both.count() == 4
-    assert spark.read.parquet(str(folders / "again" / "transactions_raw")).count() == 2
+    assert read_table(spark, "transactions_raw", str(folders / "again")).count() == 2
 
 
-def test_merge_records_the_gift_files_alone(spark, data_root):
+def test_merge_records_the_gift_files_alone(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     new = ingest_jobs.detect_new_files(spark, folder).collect()
     before = spark.read.parquet(f"{folder}/load_manifest.parquet").count()
-    ingest_jobs.upsert_donor_metrics(spark, folder)
-    after = spark.read.parquet(table_location(spark, "donor_metrics_manifest"))
+    ingest_jobs.upsert_donor_metrics(spark, folder, str(tmp_path))
+    after = read_table(spark, "donor_metrics_manifest", str(tmp_path))
     run_at = dt.datetime.fromisoformat(ingest_jobs.RUN_AT).timestamp()
     added = [r.file_name for r in after.collect() if r.loaded_at and r.loaded_at.timestamp() == run_at]
     assert after.count() - before == len(added)
@@ -72,17 +72,17 @@ def test_merge_records_the_gift_files_alone(spark, data_root):
 def test_undated_lines_are_set_aside(spark, data_root):
     folder = f"{data_root}/odd"
     typed = model_jobs.typed_transactions(spark, folder).count()
-    aside = spark.read.parquet(table_location(spark, "transactions_quarantine"))
+    aside = read_table(spark, "transactions_quarantine")
     assert {r.reason for r in aside.select("reason").distinct().collect()} <= {"missing_date", "bad_date"}
     assert typed + aside.count() == spark.read.parquet(f"{folder}/gift_records.parquet").count()
 
 
 def test_base_metrics_are_tested(spark, data_root):
     base = model_jobs.donor_base_metrics(spark, f"{data_root}/sf0.001")
-    assert spark.read.parquet(table_location(spark, "dq_schema")).count() == len(base.columns)
+    assert read_table(spark, "dq_schema").count() == len(base.columns)
     assert "family_name" in base.columns
     for name in ("dq_unique_family_name", "dq_not_null"):
-        spark.read.parquet(table_location(spark, name)).collect()
+        read_table(spark, name).collect()
 
 
 def test_malformed_exports_keep_the_old_tables(spark, folders):
@@ -92,13 +92,13 @@ def test_malformed_exports_keep_the_old_tables(spark, folders):
         (folders / "gifts" / "g2.csv").write_text(bad, encoding="utf-8")
         with pytest.raises(Exception):
             _load(spark, folders, nothing, "kept")
-        assert spark.read.parquet(str(folders / "kept" / "transactions_raw")).count() == 1
+        assert read_table(spark, "transactions_raw", str(folders / "kept")).count() == 1
 
 
 def test_headings_stand_in_any_order(spark, folders):
     swapped = 'family name , DESCRIPTION,amount,Recurring,Currency  Type,trans_date\n" Roy\\",,7,No,,2024-02-01T00:00:00+00:00\n'
     (folders / "gifts" / "g2.csv").write_text(swapped, encoding="utf-8")
     _load(spark, folders, spark.createDataFrame([], schemas.LOAD_MANIFEST), "mixed")
-    rows = {r.family_name: r for r in spark.read.parquet(str(folders / "mixed" / "transactions_raw")).collect()}
+    rows = {r.family_name: r for r in read_table(spark, "transactions_raw", str(folders / "mixed")).collect()}
     assert set(rows) == {"Moss, Ida", " Roy\\"}
     assert (rows[" Roy\\"].amount, rows[" Roy\\"].description, rows["Moss, Ida"].amount) == (7.0, None, 12.5)
