@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope.functions.text import email_key, is_blank
-from givingscope.operators import gifts, graph, households, identity, ids, locations, name_matching, name_variants
+from givingscope.operators import gifts, graph, households, identity, ids, locations, name_matching, name_patterns, name_variants
 from givingscope.plans.chain import DonorChain
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
+from givingscope.sources.versions import Load
 from givingscope.sources.warehouse import export_csv, export_location
 
 SHARED_COLUMNS = ["family_name", "email", "address_line_1"]
@@ -267,3 +268,14 @@ def unify_donor_names(spark: SparkSession, source_dir: str) -> DataFrame:
     gathering each person's name variants by parts of their emails."""
     t = DonorChain(spark, source_dir).tables
     return name_matching.unify_names(t.donor_records, t.gift_records, t.name_lookup)
+
+
+def apply_name_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Given and final names after the ordered pattern rules; the lines with their final names are
+    written as ``donors_named`` and ``transactions_named``."""
+    tables = DonorChain(spark, source_dir).tables
+    donors, gifts = name_patterns.apply_patterns(tables.donor_records, tables.gift_records, tables.name_patterns)
+    load = Load(spark)
+    donors, gifts = load.write(donors, "donors_named"), load.write(gifts, "transactions_named")
+    load.publish()
+    return name_patterns.renamed_lines(donors, gifts)

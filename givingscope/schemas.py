@@ -64,6 +64,10 @@ STAGE_FILES = _struct(
 
 LOAD_MANIFEST = _struct(("file_name", S), ("last_modified", TS), ("loaded_at", TS))
 
+NAME_PATTERNS = _struct(("rule_no", L), ("match_on", S), ("old_name", S), ("pattern", S), ("new_name", S))
+
+MAIL_EVENTS = _struct(("email", S), ("campaign", S), ("event", S), ("event_ts", TS))
+
 INPUT_TABLES = {
     "donor_records": DONOR_RECORDS,
     "gift_records": GIFT_RECORDS,
@@ -71,6 +75,8 @@ INPUT_TABLES = {
     "location_hints": LOCATION_HINTS,
     "stage_files": STAGE_FILES,
     "load_manifest": LOAD_MANIFEST,
+    "name_patterns": NAME_PATTERNS,
+    "mail_events": MAIL_EVENTS,
 }
 
 # Warehouse tables of the load and normalisation steps.

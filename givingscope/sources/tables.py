@@ -61,3 +61,11 @@ class InputTables:
     @property
     def load_manifest(self) -> DataFrame:
         return self.get("load_manifest")
+
+    @property
+    def name_patterns(self) -> DataFrame:
+        return self.get("name_patterns")
+
+    @property
+    def mail_events(self) -> DataFrame:
+        return self.get("mail_events")
