@@ -3,77 +3,75 @@ monthly-donor flag.
 
 Scale: a gap needs the donor's previous gift, which a plain window partitioned by donor
 would find by putting all of the donor's gifts into one task - unbounded for a workplace
-pool that gives a large share of all gifts. The window is therefore split in two levels:
-
-1. gifts are windowed per (donor, time bucket); the bucket is a fixed span of time (one
-   hour by default), so a task holds at most one bucket's gifts of one donor;
-2. buckets are summarised (latest gift, count) and windowed per donor; a donor has at
-   most one row per bucket, so that window is bounded by time span / bucket width, not
-   by the number of gifts;
-3. the first gift of each bucket takes the latest gift of the donor's previous bucket.
-
-Equal timestamps always share a bucket, so ties behave as in a single window.
+pool that gives a large share of all gifts. But gifts of one UTC day are less than a whole day
+apart. So gifts are first counted by donor and instant, and only one row for each donor and
+day, with its first and last gift, goes through a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givingscope.functions import dates
+from givingscope.functions.numeric import MONEY
 from givingscope.functions.scoring import MONTHLY_GAP_DAYS
 
-BUCKET_MICROS = 3_600_000_000  # one hour
 RECENT_GAPS = 3
+#: Repeated gifts of one instant are written out in runs of at most this many.
+_AT_ONCE = 1 << 16
 
 
-def gifts_with_gaps(typed: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataFrame:
-    """Named typed gifts with ``gap_days`` (whole days since the donor's previous gift,
-    null for the first), ``pos_from_end`` (0 for the donor's latest gift) and ``gifts``
-    (the donor's number of gifts)."""
-    g = typed.where(F.col("family_name").isNotNull() & F.col("gift_ts").isNotNull()).select(
-        "family_name",
-        "gift_ts",
-        dates.floor_div(F.unix_micros("gift_ts"), bucket_micros).alias("bucket"),
-    )
-    in_bucket = Window.partitionBy("family_name", "bucket").orderBy("gift_ts")
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = g.select(
-        "family_name",
-        "gift_ts",
-        "bucket",
-        F.lag("gift_ts").over(in_bucket).alias("prev_in_bucket"),
-        F.row_number().over(in_bucket).alias("rn"),
-        F.count(F.lit(1)).over(whole_bucket).alias("bucket_gifts"),
-        F.max("gift_ts").over(whole_bucket).alias("bucket_last"),
-    )
+def _named(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("family_name").isNotNull() & F.col("gift_ts").isNotNull())
 
-    summary = local.where(F.col("rn") == 1).select("family_name", "bucket", "bucket_gifts", "bucket_last")
-    by_donor = Window.partitionBy("family_name").orderBy("bucket")
-    later = Window.partitionBy("family_name").orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    whole_donor = Window.partitionBy("family_name")
-    linked = summary.select(
-        "family_name",
-        "bucket",
-        F.lag("bucket_last").over(by_donor).alias("prev_bucket_last"),
-        F.coalesce(F.sum("bucket_gifts").over(later), F.lit(0)).alias("gifts_after"),
-        F.sum("bucket_gifts").over(whole_donor).alias("gifts"),
-    )
 
-    joined = local.join(linked, ["family_name", "bucket"])
-    prev = F.when(F.col("rn") == 1, F.col("prev_bucket_last")).otherwise(F.col("prev_in_bucket"))
-    return joined.select(
-        "family_name",
-        "gift_ts",
-        dates.elapsed_days(F.col("gift_ts"), prev).alias("gap_days"),
-        (F.col("gifts_after") + F.col("bucket_gifts") - F.col("rn")).alias("pos_from_end"),
-        F.col("gifts").cast("long").alias("gifts"),
+def _days(gifts: DataFrame, *totals: Column) -> DataFrame:
+    """A row for each donor and UTC day with gifts: ``first``, ``last``, ``gap_days`` from the donor's last gift
+    before that day to the first one of the day, and the ``totals``."""
+    days = gifts.groupBy("family_name", dates.utc_date("gift_ts").alias("day")).agg(
+        F.min("gift_ts").alias("first"), F.max("gift_ts").alias("last"), *totals
     )
+    before = F.lag("last").over(Window.partitionBy("family_name").orderBy("day"))
+    return days.withColumn("gap_days", dates.elapsed_days(F.col("first"), before))
 
 
-def donation_gaps(typed: DataFrame, bucket_micros: int = BUCKET_MICROS) -> DataFrame:
-    """One row per named typed gift: family_name, gift_ts, gap_days."""
-    return gifts_with_gaps(typed, bucket_micros).select("family_name", "gift_ts", "gap_days")
+def donation_gaps(typed: DataFrame) -> DataFrame:
+    """One row per named typed gift: family_name, gift_ts, gap_days.
+
+    The gap is in whole days since the donor's previous gift, null for the first. Of several gifts at
+    one instant all but one have a gap of 0.
+    """
+    instants = _named(typed).groupBy("family_name", "gift_ts").agg(F.count(F.lit(1)).alias("gifts"))
+    opening = _days(instants).select("family_name", F.col("first").alias("gift_ts"), "gap_days", F.lit(True).alias("opens"))
+    linked = instants.join(opening, ["family_name", "gift_ts"], "left")
+    runs = linked.withColumn("done", F.explode(F.sequence(F.lit(0).cast("long"), F.col("gifts") - 1, F.lit(_AT_ONCE).cast("long"))))
+    ends = F.least(F.col("gifts"), F.col("done") + _AT_ONCE) - 1
+    each = runs.select("family_name", "gift_ts", "gap_days", "opens", F.explode(F.sequence("done", ends)).alias("place"))
+    gap = F.when(F.col("opens") & (F.col("place") == 0), F.col("gap_days")).otherwise(F.lit(0).cast("long"))
+    return each.select("family_name", "gift_ts", gap.alias("gap_days"))
+
+
+def giving_streaks(typed: DataFrame, as_of: str, monthly_gap_days: int = int(MONTHLY_GAP_DAYS)) -> DataFrame:
+    """Each unbroken run of a donor's gifts, with the pause before it.
+
+    Gifts are those with a name and an amount above zero. A gift belongs to the run of the previous one if
+    fewer than ``monthly_gap_days`` whole days lie between them. ``is_open`` says whether a gift at
+    ``as_of`` would still belong to the run.
+    """
+    given = _named(typed).where(F.col("amount") > 0)
+    days = _days(given, F.count(F.lit(1)).alias("gifts"), F.sum(F.col("amount").cast(MONEY)).alias("amount"))
+    starts = F.coalesce(F.col("gap_days") >= monthly_gap_days, F.lit(True)).cast("int")
+    run = F.sum(starts).over(Window.partitionBy("family_name").orderBy("day"))
+    runs = days.withColumn("run", run).groupBy("family_name", "run").agg(
+        F.min("first").alias("run_start"),
+        F.max("last").alias("run_end"),
+        F.sum("gifts").alias("gifts"),
+        F.sum("amount").cast("double").alias("amount"),
+        F.min_by("gap_days", "day").alias("pause_days"),
+    )
+    is_open = dates.elapsed_days(dates.instant(as_of), F.col("run_end")) < monthly_gap_days
+    return runs.drop("run").withColumn("is_open", is_open)
 
 
 def recent_intervals(typed: DataFrame, recent: int = RECENT_GAPS) -> DataFrame:

@@ -15,7 +15,7 @@ joins, where adaptive skew handling splits a very frequent donor name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givingscope.functions.text import first_row_by
@@ -97,6 +97,24 @@ def normalize_donors(donors: DataFrame, rules: DataFrame) -> DataFrame:
     return one_profile_per_name(canonical_donor_names(donors.select(*PROFILE_COLUMNS), rules))
 
 
+def profile_history(donors: DataFrame, rules: DataFrame, files: DataFrame) -> DataFrame:
+    """Every version of each canonical donor's profile, with the time in which it was valid.
+
+    A line counts at the ``last_modified`` of its file; lines of unknown files and without a name are left out.
+    Of a name's lines at one instant the one counts that :func:`one_profile_per_name` keeps. A version lasts
+    until the first export with another profile. Exports of a name go through a window, not its lines.
+    """
+    dated = canonical_donor_names(donors, rules).where("family_name is not null").join(files.select("file_name", "last_modified"), "file_name")
+    picked = dated.groupBy("family_name", F.col("last_modified").alias("valid_from")).agg(first_row_by(PROFILE_ORDER, []).alias("r"))
+    others = [column for column in PROFILE_COLUMNS if column != "family_name"]
+    profile = F.struct(*[F.col(f"r.k{PROFILE_ORDER.index(column)}.value").alias(column) for column in others])
+    in_time = Window.partitionBy("family_name").orderBy("valid_from")
+    exports = picked.select("family_name", "valid_from", profile.alias("profile"))
+    seen = exports.select("*", F.lag("profile").over(in_time).alias("before"), F.row_number().over(in_time).alias("place"))
+    versions = seen.where((F.col("place") == 1) | ~F.col("profile").eqNullSafe(F.col("before")))
+    return versions.select("family_name", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), *[f"profile.{column}" for column in others])
+
+
 def normalize_transactions(gifts: DataFrame, rules: DataFrame) -> DataFrame:
     """Every gift line with ``family_name`` replaced by its canonical name.
 

@@ -126,11 +126,22 @@ def categorical_describe(df: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> DataFrame:
+    """Each row as a digest of 128 bits, equal for equal rows; nulls are equal to nulls."""
+    # A null leaves a hash as it was, so the places of the nulls are hashed too.
+    columns = [F.col(f"`{name}`") for name in df.columns]
+    nulls = F.array(*[column.isNull() for column in columns])
+    return df.select(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"digest_{seed}") for seed in (1, 2)])
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: all rows and distinct rows (nulls equal to nulls)."""
+    """Per table: all rows and distinct rows (nulls equal to nulls).
+
+    Distinct rows are told apart by their digests, so what is shuffled doesn't grow with long texts.
+    """
     out = None
     for name, df in tables.items():
-        distinct_rows = one_row(df.distinct().agg(F.count(F.lit(1)).alias("n")))["n"]
+        distinct_rows = one_row(row_digest(df).distinct().agg(F.count(F.lit(1)).alias("n")))["n"]
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", distinct_rows.alias("distinct_rows")
         )

@@ -279,3 +279,9 @@ def apply_name_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     donors, gifts = load.write(donors, "donors_named"), load.write(gifts, "transactions_named")
     load.publish()
     return name_patterns.renamed_lines(donors, gifts)
+
+
+def donor_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which details of each donor were valid from when to when, over all exports."""
+    tables = DonorChain(spark, source_dir).tables
+    return identity.profile_history(tables.donor_records, tables.name_lookup, tables.stage_files)

@@ -17,7 +17,7 @@ from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
 from givingscope.session import new_run_dir
 from givingscope.sources import landing
 from givingscope.sources.versions import Load, open_tables
-from givingscope.sources.warehouse import read_export_csv
+from givingscope.sources.warehouse import read_export_csv, read_exports
 
 RUN_AT = "2026-01-01T00:00:00Z"
 
@@ -96,6 +96,20 @@ def load_csv_exports(
     return load_new_files(spark, listing, manifest, donors, gifts, root, run_at, ("file_name",))
 
 
+def load_changing_exports(spark: SparkSession, gifts_folder: str, root: str | None = None) -> DataFrame:
+    """Reload ``transactions_raw`` from gift exports whose columns changed over the years.
+
+    The table has every column that occurs in any file, and ``file_name``. Which columns each file lacks or has
+    besides the usual ones is written as ``export_columns``. A malformed file leaves the old tables.
+    """
+    lines, columns = read_exports(spark, gifts_folder, schemas.TRANSACTIONS_RAW, ["trans_date", "family_name", "amount"], additional=True)
+    load = Load(spark, root)
+    table = load.write(lines, "transactions_raw")
+    load.write(columns, "export_columns")
+    load.publish()
+    return table
+
+
 def write_normalised(load: Load, tables: dict, rules: DataFrame) -> None:
     """Write the normalised tables and the duplicate flags from the raw ones in ``tables``, and
     add them there."""

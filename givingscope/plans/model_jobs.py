@@ -64,6 +64,12 @@ def donation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return cadence.donation_gaps(chain.typed_norm)
 
 
+def giving_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every donor's unbroken runs of monthly giving, with the pause before each."""
+    chain = DonorChain(spark, source_dir)
+    return cadence.giving_streaks(chain.typed_norm, chain.as_of)
+
+
 def median_recent_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per donor: gifts and the median of the last three gaps."""
     chain = DonorChain(spark, source_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givingscope import schemas
-from givingscope.operators import gifts, history, identity, ids, profile, quality, reports, stats, yearly
+from givingscope.operators import campaigns, concentration, date_ranges, gifts, history, identity, ids, profile, quality, reports, stats, yearly
 from givingscope.plans.chain import DonorChain
 
 # -- reports ------------------------------------------------------------------------------
@@ -44,6 +44,23 @@ def monthly_trend_filtered(
     return reports.monthly_trend(chosen)
 
 
+def dashboard_date_ranges(spark: SparkSession, source_dir: str, first: str = "2019-01-01", last: str = "2025-12-31") -> DataFrame:
+    """Giving, gifts and donors for every range of months and every segment."""
+    chain = DonorChain(spark, source_dir)
+    return date_ranges.range_totals(chain.typed_norm, chain.segmentation, first, last)
+
+
+def campaign_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each fundraising campaign brought in."""
+    chain = DonorChain(spark, source_dir)
+    return campaigns.campaign_response(chain.tables.mail_events, chain.donors_norm, chain.typed_norm)
+
+
+def giving_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each year's giving depends on the few largest donors."""
+    return concentration.giving_concentration(DonorChain(spark, source_dir).typed_norm)
+
+
 def approx_distinct_donors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct donors per month (fixed memory per month)."""
     return reports.approx_monthly_donors(DonorChain(spark, source_dir).typed_norm)

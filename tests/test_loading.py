@@ -102,3 +102,21 @@ def test_headings_stand_in_any_order(spark, folders):
     rows = {r.family_name: r for r in read_table(spark, "transactions_raw", str(folders / "mixed")).collect()}
     assert set(rows) == {"Moss, Ida", " Roy\\"}
     assert (rows[" Roy\\"].amount, rows[" Roy\\"].description, rows["Moss, Ida"].amount) == (7.0, None, 12.5)
+
+
+def test_exports_whose_columns_changed(spark, folders):
+    gifts, root = folders / "gifts", str(folders / "changed")
+    (gifts / "odd [name]+ 100%.csv").write_text('\ufeff"Family  Name",Amount,trans_date,"Fund, old",Amount\nBo,7,x,"a\n""b""",9\nCy,,,,\n', encoding="utf-8")
+    table = ingest_jobs.load_changing_exports(spark, str(gifts), root)
+    assert table.columns == [*schemas.TRANSACTIONS_RAW.names, "fund,_old", "file_name"]
+    rows = {row.family_name: row for row in table.collect()}
+    assert (rows["Bo"].amount, rows["Bo"]["fund,_old"], rows["Bo"].recurring, rows["Cy"].amount) == (7.0, 'a\n"b"', None, None)
+    assert rows["Moss, Ida"]["fund,_old"] is None and len(rows) == 3
+    found = {row.file_name.rsplit("/", 1)[1][:3]: (row.missing, row.additional) for row in read_table(spark, "export_columns", root).collect()}
+    assert found == {"g1.": ([], []), "odd": (["recurring", "description", "currency_type"], ["fund,_old"])}
+
+    for line in ("Al,1,x\n", "Al,1,x,y,1,z\n"):
+        (gifts / "bad.csv").write_text("Family Name,Amount,Trans Date,Note,More\n" + line, encoding="utf-8")
+        with pytest.raises(Exception):
+            ingest_jobs.load_changing_exports(spark, str(gifts), root)
+        assert read_table(spark, "transactions_raw", root).count() == 3

@@ -5,11 +5,10 @@ import datetime as dt
 import random
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
-from givingscope.operators import cadence, graph, households, ids
+from givingscope.operators import cadence, graph, households, ids, profile
 from givingscope.operators.quantiles import exact_quantiles
 
 
@@ -128,7 +127,7 @@ def test_fill_location_by_keyword(spark):
 
 
 def _brute_gaps(rows):
-    """(name, ts) -> gap days to the previous gift of the same name (ties: previous equal ts gives 0)."""
+    """(name, ts, gap days to the previous gift of the same name); a previous equal ts gives 0."""
     by_name = {}
     for name, ts in rows:
         if name is not None and ts is not None:
@@ -136,13 +135,11 @@ def _brute_gaps(rows):
     out = []
     for name, stamps in by_name.items():
         stamps.sort()
-        for i, ts in enumerate(stamps):
-            gap = None if i == 0 else (ts - stamps[i - 1]) // dt.timedelta(days=1)
-            out.append((name, ts, gap, len(stamps) - 1 - i, len(stamps)))
-    return sorted(out, key=lambda r: (r[0], r[1], r[3]))
+        out += [(name, ts, None if i == 0 else (ts - stamps[i - 1]) // dt.timedelta(days=1)) for i, ts in enumerate(stamps)]
+    return sorted(out, key=str)
 
 
-def test_gaps_across_time_buckets_match_a_single_window(spark):
+def test_gaps_match_a_single_window(spark):
     rnd = random.Random(5)
     base = dt.datetime(2024, 1, 1)
     rows = []
@@ -151,19 +148,13 @@ def test_gaps_across_time_buckets_match_a_single_window(spark):
             rows.append((name, base + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 90))))
     rows += [("pool", rows[0][1]), ("pool", rows[0][1]), (None, base), ("c", None), ("d", base)]
     df = spark.createDataFrame(rows, "family_name string, gift_ts timestamp")
-    expected = _brute_gaps(rows)
-    for bucket in [cadence.BUCKET_MICROS, 86_400_000_000 * 7, 60_000_000]:
-        got = cadence.gifts_with_gaps(df, bucket_micros=bucket).collect()
-        got = sorted(
-            ((r["family_name"], r["gift_ts"], r["gap_days"], r["pos_from_end"], r["gifts"]) for r in got),
-            key=lambda r: (r[0], r[1], r[3]),
-        )
-        assert [(g[0], g[1], g[2], g[4]) for g in got] == [(e[0], e[1], e[2], e[4]) for e in expected], bucket
-        # positions from the end are a permutation 0..n-1 per donor
-        per = {}
-        for g in got:
-            per.setdefault(g[0], []).append(g[3])
-        assert all(sorted(v) == list(range(len(v))) for v in per.values())
+    assert sorted(map(tuple, cadence.donation_gaps(df).collect()), key=str) == _brute_gaps(rows)
+
+
+def test_many_gifts_at_one_instant(spark):
+    gifts = spark.range(200_000).select(F.lit("pool").alias("family_name"), F.timestamp_seconds(F.lit(10**9)).alias("gift_ts"))
+    gaps = cadence.donation_gaps(gifts).groupBy("gap_days").count().collect()
+    assert {row["gap_days"]: row["count"] for row in gaps} == {None: 1, 0: 199_999}
 
 
 def _linear_quantile(values, p):
@@ -201,3 +192,10 @@ def test_exact_quantiles_match_sorting(spark):
     assert row["quantiles"][0] == pytest.approx(_linear_quantile(everything, 0.5))
     (empty,) = exact_quantiles(df.where("false"), "v", [0.5]).collect()
     assert empty["n"] == 0 and empty["quantiles"] == [None]
+
+
+def test_row_digests_tell_rows_apart(spark):
+    rows = [(None, "a"), ("a", None), ("a", None), ("", "a"), ("aa", ""), (None, None), ("a", "a")]
+    df = spark.createDataFrame([(*row, value) for row in rows for value in (0.0, -0.0, None)], "a string, `b.c` string, d double")
+    (found,) = profile.row_counts({"t": df}).collect()
+    assert (found.row_count, found.distinct_rows) == (21, df.distinct().count())
