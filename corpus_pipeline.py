@@ -18,27 +18,50 @@ from givingscope.llm.shingle_join import near_duplicates
 from givingscope.llm.tables import read, saved, side
 
 
-def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All documents but those whose ids are in the column ``dropped``."""
-    dropped = side(saved(dropped.distinct(), "dropped-documents"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")
+#: Added to the documents while a stage decides about each row.
+ROW = "pipeline_row"
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be missing or repeated. Columns go by their
+    place, ``column_0`` and so on, so that none clashes with what an operator adds."""
+    placed = documents.toDF(*[f"column_{k}" for k in range(len(documents.columns))])
+    return saved(placed.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _place(documents: DataFrame, name: str) -> str:
+    return f"column_{documents.columns.index(name)}"
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scores = classify_quality(documents, read(spark, folder, "labels"))
-    return _without(documents, scores.where("predicted = 0").select(F.col("doc_id").alias("dropped")))
+    """Drop documents that the quality classifier rejects.
+
+    Each row is judged by its own text. Null and empty texts are judged as empty ones, and rows without an
+    id as others; repeated rows share one fate.
+    """
+    placed = documents.toDF(*[f"column_{k}" for k in range(len(documents.columns))])
+    labels = read(spark, folder, "labels").withColumnRenamed("doc_id", _place(documents, "doc_id"))
+    scored = classify_quality(placed, labels, _place(documents, "doc_id"), _place(documents, "text"), carried=tuple(placed.columns))
+    return scored.where("predicted = 1").select([f"carried_{k}" for k in range(len(placed.columns))]).toDF(*documents.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most runs of five words."""
-    groups = near_duplicates(documents, length=5, percent=80)
-    return _without(documents, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped")))
+    """Keep the first row of each group of documents that share most runs of five words.
+
+    Of repeated rows one stays. Rows without words are never duplicates, and all stay. The ids play no part.
+    """
+    rows = _numbered(documents)
+    groups = near_duplicates(rows, ROW, _place(documents, "text"), length=5, percent=80)
+    dropped = side(saved(groups.where(f"{ROW} <> component_id").select(F.col(ROW).alias("dropped")), "dropped-documents"))
+    return rows.join(dropped, rows[ROW] == dropped["dropped"], "left_anti").drop(ROW).toDF(*documents.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Take out passages of 50 words or more that an earlier document has already."""
-    # Columns go by their place, so that none clashes with what the operator adds.
+    """Take out passages of 50 words or more that an earlier document has already.
+
+    All rows stay, even those that lose all their words. Rows without an id stay as they are, and rows with the
+    same id take nothing from each other.
+    """
     places = [f"column_{k}" for k in range(len(documents.columns))]
     at = {name: places[documents.columns.index(name)] for name in ("doc_id", "text", "n_chars")}
     others = tuple(place for place in places if place not in (at["doc_id"], at["text"]))
@@ -50,17 +73,21 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, folder:
 
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
-    taken = mix_sources(documents).where("taken > 0")
-    copies = side(saved(taken.select(F.col("doc_id").alias("taken_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies")), "mix-copies"))
-    chosen = documents.join(copies, documents["doc_id"] == copies["taken_id"])
-    repeated = chosen.select(*[documents[name] for name in documents.columns], F.explode(F.sequence(F.lit(1), copies["copies"])))
-    places = [f"column_{k}" for k in range(len(documents.columns))]
-    return repeated.toDF(*places, "copy").select(places).toDF(*documents.columns)
+    """Repeat or leave out documents until the sources have their target weights.
+
+    Every row is drawn on its own, with or without an id. Rows without words add nothing and go; rows without a
+    source are a source of their own.
+    """
+    rows = _numbered(documents)
+    id, text, source = (_place(documents, name) for name in ("doc_id", "text", "source"))
+    taken = mix_sources(rows, id, text, source, carried=(ROW,)).where("taken > 0")
+    copies = side(saved(taken.select(F.col("carried_0").alias("taken_row"), (F.col("taken") / F.col("size")).cast("int").alias("copies")), "mix-copies"))
+    chosen = rows.join(copies, rows[ROW] == copies["taken_row"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return chosen.drop(ROW, "taken_row", "copies", "copy").toDF(*documents.columns)
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Turn the texts into SentencePiece ids."""
+    """Turn the texts into SentencePiece ids, a row for each document; null texts have none."""
     return encode_pieces(documents, tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -52,6 +52,7 @@ def mix_sources(
     share: float = 1.5,
     most_epochs: int = 2,
     seed: int = 17,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document go into the mix.
 
@@ -62,18 +63,20 @@ def mix_sources(
 
     Returns a row for each input row. A null text has size 0, rows without a source form a
     source of their own, and repeated rows are drawn one by one. An empty input gives no rows.
+    The ``carried`` columns follow, under the names ``carried_0``, ``carried_1`` and so on.
     """
+    others = {f"carried_{k}": name for k, name in enumerate(carried)}
     words = F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
     symbols = F.coalesce(F.length("text") - F.length(F.translate("text", SYMBOLS, "")), F.lit(0))
-    sized = pick(documents, id=id, text=text, source=source).select(
-        "id", "source", words.alias("size"), symbols.alias("symbols"), F.xxhash64(F.lit(seed), "id", "text").alias("draw")
+    sized = pick(documents, id=id, text=text, source=source, **others).select(
+        *others, "id", "source", words.alias("size"), symbols.alias("symbols"), F.xxhash64(F.lit(seed), "id", "text").alias("draw")
     )
     # A uniform number in (0, 1) to the power of 1 / weight; the largest numbers have the
     # smallest exponential keys.
     uniform = (F.shiftrightunsigned("draw", 11).cast("double") + 0.5) / float(1 << 53)
     weight = 1 / (1 + F.col("symbols") / F.greatest("size", F.lit(1)))
     key = 1 - F.pow(uniform, 1 / weight)
-    sized = saved(sized.select("id", "source", "size", "draw", key.alias("key")), "mix-sizes")
+    sized = saved(sized.select(*others, "id", "source", "size", "draw", key.alias("key")), "mix-sizes")
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = source_targets(totals, list(weights), share, most_epochs)
@@ -99,6 +102,7 @@ def mix_sources(
         "source_size",
         "target",
         (F.col("size") * (F.col("epochs") + F.when(chosen & (F.col("rest") > 0), 1).otherwise(0))).cast("long").alias("taken"),
+        *others,
     )
 
 

@@ -54,6 +54,7 @@ def classify_quality(
     held_out_fold: int = 1,
     most_rows: int = 8192,
     bits: int = 18,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Probability that each document has label 1, by a hashed logistic regression.
 
@@ -62,23 +63,25 @@ def classify_quality(
     the words of a text and nothing else, and learns from ``most_rows`` labels at most.
 
     Returns a row for each input row. A null text counts as empty and gets the score that the
-    share of labels alone suggests; without any label to learn from every score is 0.5.
+    share of labels alone suggests; without any label to learn from every score is 0.5. The
+    ``carried`` columns follow, under the names ``carried_0``, ``carried_1`` and so on.
     """
     remainder = F.crc32(F.col("id").cast("string")) % folds
     held_out = F.coalesce(remainder == held_out_fold, F.lit(False))
-    chosen = pick(documents, id=id, text=text)
+    others = {f"carried_{k}": name for k, name in enumerate(carried)}
+    chosen = pick(documents, id=id, text=text, **others)
     known = pick(labels, id=id, label=label).where(~held_out & F.col("label").isin(0, 1) & F.col("id").isNotNull())
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(train(chosen, known, most_rows, bits).astype(np.float32))
+    shared = spark.sparkContext.broadcast(train(chosen.select("id", "text"), known, most_rows, bits).astype(np.float32))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["held_out"], pa.array(score(split_words(part["text"]), shared.value), pa.float64())],
-                    ["id", "held_out", "score"],
-                )
+                found = pa.array(score(split_words(part["text"]), shared.value), pa.float64())
+                kept = [part[name] for name in ("id", "held_out", *others)]
+                yield pa.RecordBatch.from_arrays([*kept, found], ["id", "held_out", *others, "score"])
 
-    rows = chosen.select("id", held_out.alias("held_out"), "text")
-    scored = rows.mapInArrow(apply, StructType([rows.schema["id"], rows.schema["held_out"]]).add("score", "double"))
-    return scored.select(F.col("id").alias(id), "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    rows = chosen.select("id", held_out.alias("held_out"), *others, "text")
+    scored = rows.mapInArrow(apply, StructType(rows.schema.fields[:-1]).add("score", "double"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select(F.col("id").alias(id), "held_out", "score", predicted, *others)

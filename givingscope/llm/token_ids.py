@@ -3,14 +3,17 @@
 Most tokenizers treat a piece of text the same wherever it stands. For those that
 lower-case texts, drop white space and never join letters with punctuation, a text's ids
 are the ids of its pieces end to end, so a task encodes each piece when it first meets it.
+Texts that hold one of the tokenizer's added tokens, such as ``<|endoftext|>``, are encoded whole.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from givingscope.llm.memory import Remembered
@@ -38,7 +41,8 @@ def pieces(column: pa.Array) -> Words:
 class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
+        self.added = "|".join(added)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -51,6 +55,21 @@ class Encoder:
         if not self.by_piece:
             found = self._whole([text or "" for text in column.to_pylist()])
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
+        if self.added:
+            special = pc.fill_null(pc.match_substring_regex(column, self.added, ignore_case=True), False)
+            if pc.any(special).as_py():
+                return self._with_added(column, special.to_numpy(zero_copy_only=False))
+        return self._by_pieces(column)
+
+    def _with_added(self, column: pa.Array, special: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`, where the ``special`` texts hold added tokens."""
+        ids, sizes = self._by_pieces(pc.if_else(pa.array(special), pa.scalar("", column.type), column))
+        texts = np.split(ids, np.cumsum(sizes)[:-1])
+        for i, own in zip(np.flatnonzero(special), self._whole(column.filter(pa.array(special)).to_pylist())):
+            texts[i] = own
+        return np.concatenate(texts), np.array([len(own) for own in texts], np.int64)
+
+    def _by_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pieces(column)
         hashes, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
         at = self.known.places(hashes, lambda new: self._pieces([words.word(i).decode() for i in first[new]]))

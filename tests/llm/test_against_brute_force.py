@@ -185,6 +185,16 @@ def test_token_files(spark, documents, texts, tmp_path):
         start += len(ids)
 
 
+def test_added_tokens_get_their_own_ids(spark, tmp_path):
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    library = Tokenizer.from_str(definition)
+    texts = ["one <|endoftext|> two", "<|STARTOFTEXT|>", "plain <| text |>", "a<|startoftext|><|endoftext|>b", None, "last"]
+    write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), f"file://{tmp_path}/ids", definition)
+    for row in read_token_files(spark, f"file://{tmp_path}/ids").collect():
+        ids = np.array([*library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 1], "<u4")
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 @pytest.mark.parametrize("size", [0, 1, 1023, 1024, 5000])
 def test_packed_ids(size):
     ids = np.random.default_rng(size).integers(0, 50_000, size, dtype=np.uint32)
@@ -230,19 +240,70 @@ def blocked(spark, rows):
     return {row.page_id for row in found if row.verdict == "block"}
 
 
-def test_bad_template_is_rejected(spark):
-    rows = [(i, f"http://casino{i % 2}.org/en/{i}", PROSE) for i in range(40)]
-    rows += [(100 + i, f"http://fine.org/en/{i}", PROSE) for i in range(40)]
-    assert blocked(spark, rows) == set(range(40))
-
-
 def test_junk_text_marks_a_host_of_any_name(spark):
     rows = [(i, f"http://host{i % 2}.org/en/{i}", JUNK) for i in range(40)]
     rows += [(100 + i, f"http://fine.org/en/{i}", PROSE) for i in range(40)]
     assert blocked(spark, rows) == set(range(40))
 
 
+def test_one_poor_page_does_not_condemn_a_host(spark):
+    rows = [(i, f"http://fine.org/en/{i}", PROSE) for i in range(40)] + [(40, "http://small.org/en/1", JUNK)]
+    assert blocked(spark, rows) == set()
+
+
 def test_thin_template_is_judged_like_its_host(spark):
-    rows = [(i, f"http://casino.org/en/{i}", PROSE) for i in range(40)] + [(40, "http://casino.org/es/6632/", PROSE)]
-    rows += [(41, "http://m.casino.org/es/1/", PROSE), (42, "http://fine.org/es/1/", PROSE)]
-    assert blocked(spark, rows) == set(range(42))
+    rows = [(i, f"http://host.org/en/{i}", JUNK) for i in range(40)] + [(40, "http://host.org/es/6632/", None)]
+    rows += [(41, "http://www.host.org/es/1/", None), *[(42 + i, f"http://fine.org/es/{i}/", PROSE) for i in range(40)]]
+    assert blocked(spark, rows) == set(range(41))
+
+
+def test_templates_differ_at_any_depth(spark):
+    rows = [(i, f"http://host.org/a/b/c/d/e/{'bad' if i % 2 else 'good'}/{i}", JUNK if i % 2 else PROSE) for i in range(80)]
+    rows += [(100, "http://host.org/a/b/c/d/e/bad/x", None), (101, "http://host.org/a/b/c/d/e/good/x", None)]
+    assert blocked(spark, rows) == {*range(1, 80, 2), 100}
+
+
+def plain_verdicts(pages, least_pages, least_share, z, most_bad):
+    """The template tree of (host, path, bad or None), page by page."""
+    templates, parts = [""] * len(pages), [[part for part in path.split("/") if part] for _, path, _ in pages]
+    for level in range(max(map(len, parts))):
+        groups = {}
+        for i, (host, _, _) in enumerate(pages):
+            if level < len(parts[i]):
+                groups.setdefault((host, templates[i]), {}).setdefault(parts[i][level], []).append(i)
+        for branches in groups.values():
+            everyone = [i for branch in branches.values() for i in branch]
+            if len(everyone) < least_pages:
+                continue
+            known = [pages[i][2] for i in everyone if pages[i][2] is not None]
+            usual = sum(known) / max(1, len(known))
+            for part, branch in branches.items():
+                own = [pages[i][2] for i in branch if pages[i][2] is not None]
+                apart = abs(sum(own) - len(own) * usual) > z * math.sqrt(len(own) * usual * (1 - usual))
+                few = len(branch) < least_pages or len(branch) < least_share * len(everyone)
+                for i in branch:
+                    templates[i] += "/" + ("*" if few else "?" if not own else part if apart else "+")
+    known = [bad for _, _, bad in pages if bad is not None]
+    verdicts = []
+    for i, (host, _, _) in enumerate(pages):
+        share = sum(known) / len(known)
+        for level in range(len(templates[i].split("/"))):
+            above = templates[i].split("/")[: level + 1]
+            own = [bad for j, (name, _, bad) in enumerate(pages) if name == host and bad is not None and templates[j].split("/")[: level + 1] == above]
+            share = (sum(own) + 2 * share) / (len(own) + 2)
+        verdicts.append((templates[i], "block" if share >= most_bad else "allow"))
+    return verdicts
+
+
+def test_template_tree(spark):
+    draw = random.Random(3)
+    pages = []
+    for _ in range(400):
+        host, parts = draw.choice(["a.org", "b.org", "c.org"]), [draw.choice("xyz") for _ in range(draw.randrange(1, 6))]
+        bad = draw.random() < (0.95 if "x" in parts[:2] else 0.1)
+        pages.append((host, "/" + "/".join(parts), draw.choice([bad, bad, None])))
+    rows = [(i, f"http://{host}{path}", None if bad is None else JUNK if bad else PROSE) for i, (host, path, bad) in enumerate(pages)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), least_pages=6, z=2.0, most_bad=0.7)
+    expected = plain_verdicts(pages, 6, 0.05, 2.0, 0.7)
+    assert [(row.template, row.verdict) for row in sorted(found.collect())] == expected
+    assert len(set(expected)) > 10

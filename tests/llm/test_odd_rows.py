@@ -92,3 +92,43 @@ def test_pieces_decode_to_the_texts(spark):
     encoded = encode_pieces(spark.createDataFrame(ROWS, SCHEMA), model)
     assert all(row.restored for row in encoded.collect())
     assert {row.doc_id: row.text for row in decode_pieces(encoded, model).collect()} == {row[0]: row[1] or "" for row in ROWS}
+
+
+def stage(name):
+    return dict(corpus_pipeline.STAGES)[name]
+
+
+def survivors(rows):
+    return sorted((row.doc_id is None, row.doc_id or 0, row.text or "") for row in rows.collect())
+
+
+@pytest.fixture(scope="module")
+def unsure(spark):
+    """Rows with repeated and missing ids. Texts are made up for the test."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, words("a", 60), "s")] * 3 + [(1, words("b", 60), "s"), (None, words("c", 60), "s"), (None, words("d", 60), "t"), (None, None, "t")]
+    rows += [(5, words("c", 60), "t"), (6, "", "s"), (6, "", "s")]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(2)
+
+
+def test_one_row_of_each_group_stays(spark, unsure):
+    left = survivors(stage("near duplicates")(spark, unsure, ""))
+    texts = [text for _, _, text in left]
+    # One of the three equal rows, one of the two texts with c, and the three rows without words.
+    assert len(left) == 7 and len(set(texts)) == 5 and texts.count("") == 3
+
+
+def test_mix_repeats_rows_as_often_as_it_says(spark, unsure):
+    wanted = sorted(text for row in mix_sources(unsure, carried=("text",)).collect() if row.taken for text in [row.carried_0] * (row.taken // row.size))
+    mixed = stage("source mix")(spark, unsure, "")
+    assert sorted(row.text for row in mixed.collect()) == wanted and mixed.columns == unsure.columns
+    assert any(row.doc_id is None for row in mixed.collect())
+
+
+def test_each_row_is_judged_by_its_own_text(spark, tmp_path):
+    good, bad = "clear words and more of them", "$$$ buy buy now $$$"
+    labels = [(i, i % 2) for i in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"file://{tmp_path}/labels.parquet")
+    rows = [(i, f"{good if i % 2 else bad} {i}") for i in range(200)] + [(7, bad), (None, good), (None, bad)]
+    left = survivors(stage("quality classifier")(spark, spark.createDataFrame(rows, "doc_id long, text string"), f"file://{tmp_path}"))
+    assert left == sorted((id is None, id or 0, text) for id, text in rows if good in text)
