@@ -70,6 +70,13 @@ class Quantiser:
         near[np.arange(len(rows)), own] = True
         return near
 
+    def borders(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How far each pair's vectors are from the border between their lists, the nearer of both; 0 within a list."""
+        of_left, of_right = self.coarse[nearest(left, self.coarse)], self.coarse[nearest(right, self.coarse)]
+        apart = np.maximum(2 * np.linalg.norm(of_left - of_right, axis=1), 1e-12)
+        beyond = lambda rows, own, other: (((rows - other) ** 2).sum(axis=1) - ((rows - own) ** 2).sum(axis=1)) / apart
+        return np.minimum(beyond(left, of_left, of_right), beyond(right, of_right, of_left))
+
     def stored_distances(self, rows: np.ndarray, of_list: int, codes: np.ndarray) -> np.ndarray:
         """Distance of each vector to each one stored in a list, as far as its codes tell."""
         tables = [_distances(part, words) for part, words in zip(self.parts(rows - self.coarse[of_list]), self.words)]

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ from givingscope.operators.graph import connected_components
 #: Vectors of a list, and visitors to it, in one task.
 PART_ROWS = 1 << 13
 _AT_ONCE = 1 << 15
+#: The reach of the search is measured on links of this many vectors, if these have so many links.
+MEASURED, LEAST_LINKS = 512, 200
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -52,6 +55,34 @@ def _linked(index: Quantiser, of_list: int, stored: tuple, visitors: np.ndarray,
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
+def needed_reach(distinct: DataFrame, index: Broadcast, width: int, least: float) -> float:
+    """How far beyond the border of its list a vector must look, so that links are found from either end.
+
+    Some vectors, drawn by a hash, are compared with all. The reach covers all of their links, and a tenth
+    more. With few links to learn from, it is the distance that no link can pass.
+    """
+    farthest = float(np.sqrt(2 - 2 * least))
+    grouped = distinct.select("id", "vector", F.xxhash64("label", F.size("vector")).alias("group"))
+    drawn = grouped.orderBy(F.xxhash64(F.lit("reach"), "vector")).limit(MEASURED).toArrow()
+    asked, groups = _unit(drawn["vector"], width), drawn["group"].to_numpy()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, most = 0, 0.0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
+                unit = _unit(part["vector"], width)
+                cosine = asked @ unit.T
+                left, right = np.nonzero((cosine >= least) & (cosine < 1 - 1e-12) & (groups[:, None] == part["group"].to_numpy()))
+                if len(left):
+                    count += len(left)
+                    most = max(most, float(index.value.borders(asked[left], unit[right]).max()))
+        yield pa.RecordBatch.from_arrays([pa.array([count]), pa.array([most])], ["links", "reach"])
+
+    found = grouped.mapInArrow(measure, "links long, reach double").agg(F.sum("links").alias("links"), F.max("reach").alias("reach")).first()
+    return min(farthest, 1.1 * found.reach) if (found.links or 0) >= LEAST_LINKS else farthest
+
+
 def near_vectors(
     vectors: DataFrame,
     id: str = "vec_id",
@@ -59,14 +90,12 @@ def near_vectors(
     label: str = "label",
     least: float = 0.93,
     sample_rows: int = 16384,
-    spread: float = 4.0,
 ) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more.
 
     The index is fitted on ``sample_rows`` vectors at most and holds all. A vector is compared
-    with its own list and with each whose border is within ``spread`` standard deviations of
-    where a vector of cosine ``least`` lies, if it differs in a random direction. So nearly all
-    links are found, and none is below ``least``.
+    with its own list and with each whose border is within :func:`needed_reach`. So nearly all
+    links are found, and none is below ``least``. A link counts for both of its ends, whichever finds it.
 
     Returns a row for each input row: ``n_links`` other vectors linked directly, ``component_id``,
     the smallest id that links lead to, its own included, and ``kept`` where that is its own. A
@@ -89,7 +118,7 @@ def near_vectors(
     sample = distinct.select("vector", F.xxhash64("vector").alias("draw")).orderBy("draw").limit(sample_rows).toArrow()
     index = Quantiser.fit(_unit(sample["vector"], width), lists)
     shared = vectors.sparkSession.sparkContext.broadcast(index)
-    reach = float(np.sqrt(2 - 2 * least) * min(1.0, spread / np.sqrt(width)))
+    reach = needed_reach(distinct, shared, width, least)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,14 +134,16 @@ def near_vectors(
     fields = StructType([*distinct.schema, *StructType.fromDDL("own int, visits array<int>")])
     placed = saved(distinct.mapInArrow(assign, fields), "vector-lists")
     group = F.xxhash64("label", F.size("vector"), "list")
-    stored = placed.withColumn("list", F.col("own")).select("id", "vector", "copies", "list", group.alias("group"), F.lit(True).alias("stored"))
-    visiting = placed.withColumn("list", F.explode("visits")).select("id", "vector", "copies", "list", group.alias("group"), F.lit(False).alias("stored"))
+    columns = ["id", "vector", "copies", "own", "visits", "list", group.alias("group")]
+    stored = placed.withColumn("list", F.col("own")).select(*columns, F.lit(True).alias("stored"))
+    visiting = placed.withColumn("list", F.explode("visits")).withColumn("visits", F.lit(None).cast("array<int>"))
+    visiting = visiting.select(*columns, F.lit(False).alias("stored"))
     parts = visiting.groupBy("group").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     meeting = stored.union(visiting).join(parts, "group")
     mine, other = F.pmod(F.xxhash64("id"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     meeting = meeting.withColumn("other", other)
     task = F.when(F.col("stored"), F.xxhash64("group", mine, "other")).otherwise(F.xxhash64("group", "other", mine))
-    tasks = meeting.select(task.alias("task"), "list", "stored", "id", "vector", "copies").repartition("task").sortWithinPartitions("task")
+    tasks = meeting.select(task.alias("task"), "list", "stored", "id", "vector", "copies", "own", "visits").repartition("task").sortWithinPartitions("task")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_tasks(batches, 1):
@@ -126,10 +157,16 @@ def near_vectors(
                 at, visitor = np.flatnonzero(own), np.flatnonzero(~own)
                 codes, error = shared.value.encode(unit[at], np.full(len(at), of_list))
                 left, right = _linked(shared.value, of_list, (unit[at], codes, error), unit[visitor], least)
+                visits = part["visits"].combine_chunks()
+                back = np.zeros((len(part), len(shared.value.coarse)), bool)
+                back[np.repeat(np.arange(len(part)), visits.value_lengths().fill_null(0).to_numpy()), visits.flatten().to_numpy()] = True
                 left, right = visitor[left], at[right]
                 apart = name[left] != name[right]
                 left, right = left[apart], right[apart]
-                links = np.bincount(name[left], copies[right], len(names.dictionary)).astype(np.int64)
+                # The stored vector counts the link in another task if it visits the list of this visitor.
+                here = ~back[right, part["own"].to_numpy()[left]]
+                ends, others = np.append(name[left], name[right[here]]), np.append(copies[right], copies[left[here]])
+                links = np.bincount(ends, others, len(names.dictionary)).astype(np.int64)
                 root = join_labels(np.arange(len(names.dictionary)), name[left], name[right])
                 some = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
                 ids = names.dictionary

@@ -166,6 +166,26 @@ def test_near_vectors(spark):
     assert (found <= close.sum(axis=1)).all() and found.sum() >= 0.98 * close.sum() > 0
 
 
+@pytest.mark.parametrize("width", [64, 384, 768])
+def test_links_of_uneven_vectors_over_several_lists(spark, width):
+    """Copies that differ most where all vectors do, so that they lie in other lists."""
+    draw, n = np.random.default_rng(width), 6000
+    scale = 1 / np.arange(1, width + 1) ** 0.7
+    rows = draw.normal(size=(n, width)) * scale
+    rows[::3] = rows[1::3] + draw.normal(size=(n // 3, width)) * scale * draw.uniform(0.05, 0.5, (n // 3, 1))
+    frame = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows.astype(np.float32))], "vec_id long, embedding array<float>, label int").repartition(4)
+    unit = rows.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.93) & ~np.eye(n, dtype=bool)
+    found = np.array([row.n_links for row in sorted(near_vectors(frame).collect())])
+    assert (found <= close.sum(axis=1)).all() and found.sum() >= 0.98 * close.sum() > 0
+    # Every link counts at both ends: vectors with one neighbour agree with it.
+    single = np.flatnonzero(close.sum(axis=1) == 1)
+    partner = close[single].argmax(axis=1)
+    both = np.isin(partner, single)
+    assert (found[single[both]] == found[partner[both]]).all()
+
+
 def test_classifier_on_held_out_documents(spark):
     draw = random.Random(9)
     rows = [(i, " ".join(draw.choice(WORDS) + ("!!" if i % 4 == 0 else "") for _ in range(60)), int(i % 4 != 0)) for i in range(400)]
