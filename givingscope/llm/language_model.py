@@ -160,7 +160,8 @@ def score_texts(
 
     A document is held out if the crc32 of its id as text is divisible by ``folds``. A to Z
     count as a to z, and each text ends in a token of its own. ``score`` is the log10 probability
-    of the text by a context tree of ``depth`` bytes, see :mod:`~givingscope.llm.context_tree`.
+    of the text by a context tree of ``depth`` bytes (7 at most), see :mod:`~givingscope.llm.context_tree`.
+    ``bits_per_byte`` is the same as the length of its code, for each byte of words, the spaces between them and the end.
     ``base_score`` adds up the log10 frequencies of the tokens, 0.1 added to each count and
     one more word allowed for; ``n_known`` tokens occur in training, which has ``train_tokens``.
 
@@ -198,6 +199,7 @@ def score_texts(
                         pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
                         pa.array(np.add.reduceat(each, first[:-1])),
                         pa.array(np.add.reduceat(scores, begins[:-1])),
+                        pa.array(np.diff(begins)),
                         _rest(tokens, known, first),
                         _rest(coded, met, begins),
                     ],
@@ -205,7 +207,7 @@ def score_texts(
                 )
 
     rows = chosen.select(F.monotonically_increasing_id().alias("row"), "id", held_out.alias("held_out"), "text")
-    results = "n_tokens long, n_known long, frequent double, score double, rare_words array<long>, rare_runs array<long>"
+    results = "n_tokens long, n_known long, frequent double, score double, n_bytes long, rare_words array<long>, rare_runs array<long>"
     fields = StructType([*rows.schema.fields[:3], *StructType.fromDDL(results)])
     scored = saved(rows.mapInArrow(score, fields), "text-scores")
 
@@ -228,4 +230,5 @@ def score_texts(
         F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("frequent") + zero("rare_base") - F.col("n_tokens") * all_words).alias("base_score"),
         (F.col("score") + zero("rare_score")).alias("score"),
+        (-(F.col("score") + zero("rare_score")) * F.lit(float(np.log2(10))) / F.col("n_bytes")).alias("bits_per_byte"),
     )

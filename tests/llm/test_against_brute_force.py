@@ -107,6 +107,71 @@ def test_scores(documents, texts):
             assert row.score < 0
 
 
+def plain_tree(training, depth):
+    """The probability of a byte after others by a context tree, worked out node by node."""
+    counts, seen = Counter(), Counter()
+    for text in training:
+        coded = b"\n" * depth + text
+        for at in range(depth, len(coded)):
+            bits = f"{coded[at]:08b}"
+            for length in range(depth + 1):
+                context = coded[at - length : at]
+                seen[context] += 1
+                counts.update((context, bits[:k], bits[k]) for k in range(8))
+
+    def estimator(zeros, ones):
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    def node(context, bits):
+        own = [counts[context, bits, bit] for bit in "01"]
+        longer = [bytes([byte]) + context for byte in range(256)] if len(context) < depth else []
+        longer = [child for child in longer if seen[child] >= 2]
+        rest = [count - sum(counts[child, bits, bit] for child in longer) for count, bit in zip(own, "01")]
+        whole = estimator(*own)
+        split = estimator(*rest) + sum(weighted(child, bits) for child in longer)
+        return own, rest, whole, whole if len(context) == depth else np.logaddexp(whole, split) - math.log(2)
+
+    nodes = {}
+
+    def weighted(context, bits):
+        if (context, bits) not in nodes:
+            nodes[context, bits] = node(context, bits)
+        return nodes[context, bits][3]
+
+    def one(before, length, bits):
+        context = before[len(before) - length :]
+        weighted(context, bits)
+        own, rest, whole, mixed = nodes[context, bits]
+        estimate = lambda zeros, ones: (ones + 0.5) / (zeros + ones + 1)
+        if length == depth:
+            return estimate(*own)
+        stays = math.exp(whole - math.log(2) - mixed)
+        known = seen[before[len(before) - length - 1 :]] >= 2
+        return stays * estimate(*own) + (1 - stays) * (one(before, length + 1, bits) if known else estimate(*rest))
+
+    def score(text):
+        total, coded = 0, b"\n" * depth + text
+        for at in range(depth, len(coded)):
+            bits = f"{coded[at]:08b}"
+            for k in range(8):
+                chance = one(coded[at - depth : at], 0, bits[:k])
+                total += math.log10(chance if bits[k] == "1" else 1 - chance)
+        return total
+
+    return score
+
+
+@pytest.mark.parametrize("depth", [3, 7])
+def test_scores_equal_a_plain_context_tree(spark, depth):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choice(WORDS[:9]) for _ in range(draw.randrange(6))) for _ in range(30)]
+    coded = [b" ".join(split(text.replace("W", "w"))) + b"\n" for text in texts]
+    score = plain_tree([text for i, text in enumerate(coded) if zlib.crc32(str(i).encode()) % 3], depth)
+    for row in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folds=3, depth=depth).collect():
+        assert row.score == pytest.approx(score(coded[row.doc_id]), rel=1e-6)
+        assert row.bits_per_byte == pytest.approx(-row.score / math.log10(2) / len(coded[row.doc_id]))
+
+
 def test_rare_contexts_are_learnt_from_long_corpora(spark):
     """Ten occurrences teach a phrase, however much other text there is."""
     phrase, other = "qxjzvkwpfg", "some other words " * 1000
