@@ -223,10 +223,14 @@ def profile_categorical(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.categorical_describe(DonorChain(spark, source_dir).tables.donor_records)
 
 
+#: Tables that a load reads, whose counts are compared from load to load.
+AUDITED = ["donor_records", "gift_records", "name_lookup", "location_hints", "stage_files", "load_manifest"]
+
+
 def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row and distinct-row counts of every input table."""
+    """Row and distinct-row counts of every table that a load reads."""
     t = DonorChain(spark, source_dir).tables
-    return profile.row_counts({name: t.get(name) for name in schemas.INPUT_TABLES})
+    return profile.row_counts({name: t.get(name) for name in AUDITED})
 
 
 def dq_unique_family_name(spark: SparkSession, source_dir: str) -> DataFrame:
