@@ -136,9 +136,11 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[
     """Which of the ``wanted`` are among ``keys``, and their values (others: 0)."""
     if not len(keys):
         return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[place] == wanted
-    return known, np.where(known, values[place], 0.0)
+    # Each distinct key is searched once, in ascending order.
+    distinct, number = np.unique(wanted, return_inverse=True)
+    place = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    known = keys[place] == distinct
+    return known[number], np.where(known, values[place], 0.0)[number]
 
 
 def _rest(wanted: np.ndarray, known: np.ndarray, first: np.ndarray) -> pa.ListArray:
