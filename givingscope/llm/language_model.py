@@ -154,7 +154,7 @@ def score_texts(
     id: str = "doc_id",
     text: str = "text",
     folds: int = 10,
-    depth: int = 6,
+    depth: int = 5,
     most_words: int = 1 << 20,
     most_runs: int = 1 << 20,
 ) -> DataFrame:
