@@ -5,10 +5,10 @@ quartile bins of frequency and monetary computed over all monthly donors. Other
 are labelled one-time or recurring-not-monthly and get no scores.
 
 Scale: the quartile edges form a single row; it reaches every donor as a scalar
-subquery (computed once), so scoring needs no shuffle. The exact edges are found by the
-distributed rank search of ``quantiles.exact_quantiles`` (no task holds all distinct
-values of a feature); ``approximate=True`` uses a fixed-size sketch instead (rank error
-at most 1/accuracy of the donor count).
+subquery (computed once), so scoring needs no shuffle. The exact edges come from
+``quantiles.bracketed_quantiles``, which reads the stored features twice and shuffles only
+the values close to a quartile; ``approximate=True`` uses a fixed-size sketch alone (rank
+error at most 1/accuracy of the donor count).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
 from givingscope.functions.rows import one_row
-from givingscope.operators.quantiles import exact_quantiles
+from givingscope.operators.quantiles import bracketed_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000
@@ -46,7 +46,7 @@ def bins_row(features: DataFrame, approximate: bool = False, accuracy: int = APP
     entries = [F.struct(F.lit("donors").alias("feature"), F.lit(0.0).alias("value"))]
     entries += [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in BIN_FEATURES]
     long = monthly.select(F.explode(F.array(*entries))).select("col.feature", "col.value")
-    by_feature = exact_quantiles(long, "value", QUARTILES, ["feature"])
+    by_feature = bracketed_quantiles(long, "value", QUARTILES, "feature")
     return by_feature.agg(
         F.coalesce(F.max(F.when(F.col("feature") == "donors", F.col("n"))), F.lit(0)).alias("donors"),
         *[F.max(F.when(F.col("feature") == c, F.col("quantiles"))).alias(f"{c}_q") for c in BIN_FEATURES],

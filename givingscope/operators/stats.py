@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions.rows import one_row
-from givingscope.operators.quantiles import exact_quantiles
+from givingscope.operators.quantiles import bracketed_quantiles, exact_quantiles
 
 HIST_BINS = 20
 KDE_POINTS = 200
@@ -59,6 +59,7 @@ def log_histogram(values: DataFrame, col: str = "x", bins: int = HIST_BINS) -> D
 
     Bin i covers [min + i*w, min + (i+1)*w), the last bin also holds the max. All bins
     appear, empty ones with 0. With all values equal, bin 0 holds them and density is null.
+    Without values the edges are null too.
     """
     spark = values.sparkSession
     b = one_row(
@@ -72,7 +73,7 @@ def log_histogram(values: DataFrame, col: str = "x", bins: int = HIST_BINS) -> D
         F.when(w > 0, F.least(F.floor((x - lo) / w), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("gifts"))
-    grid = _grid(spark, bins).withColumnRenamed("point", "bin").where(n > 0)
+    grid = _grid(spark, bins).withColumnRenamed("point", "bin")
     out = grid.join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -208,7 +209,7 @@ def _long_features(df: DataFrame, features: list[str], key: str) -> DataFrame:
 
 
 def _fences(long: DataFrame) -> DataFrame:
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["feature"]).withColumnRenamed("quantiles", "_q")
+    quart = bracketed_quantiles(long, "value", [0.25, 0.5, 0.75], "feature").withColumnRenamed("quantiles", "_q")
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
     return quart.select(
         "feature",

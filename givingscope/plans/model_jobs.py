@@ -90,7 +90,7 @@ def donor_category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact quartile edges of frequency and monetary over monthly donors."""
-    return rfm.rfm_bins(DonorChain(spark, source_dir).features)
+    return rfm.rfm_bins(DonorChain(spark, source_dir).features_saved)
 
 
 def approx_rfm_bins(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,4 +11,3 @@ select cast(r.bin as integer) as bin, b.lo + r.bin * b.w as lower, b.lo + (r.bin
        coalesce(c.gifts, 0) as gifts,
        case when b.w > 0 then coalesce(c.gifts, 0) / (b.n * b.w) end as density
 from b, range(20) r(bin) left join counts c on c.bin = r.bin
-where b.n > 0

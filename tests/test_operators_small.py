@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from givingscope.functions import scoring
-from givingscope.operators import cadence, graph, households, ids, profile
-from givingscope.operators.quantiles import exact_quantiles
+from givingscope.operators import cadence, graph, households, ids, profile, stats
+from givingscope.operators.quantiles import REACH, bracketed_quantiles, exact_quantiles
 
 
 def test_r_score_boundaries(spark):
@@ -194,6 +194,31 @@ def test_exact_quantiles_match_sorting(spark):
     assert empty["n"] == 0 and empty["quantiles"] == [None]
 
 
+@pytest.mark.parametrize("reach", [REACH, 0.0])  # with no reach, brackets miss and the rank search takes over
+def test_bracketed_quantiles_match_sorting(spark, reach):
+    rnd = random.Random(11)
+    groups = {
+        "spread": [rnd.lognormvariate(3, 2) for _ in range(30_000)],
+        "ties": [float(rnd.choice([1, 1, 1, 2, 5])) for _ in range(20_001)],
+        "two": [1.0, 9.0],
+        None: [float(rnd.randint(-9, 9)) for _ in range(40)],
+    }
+    rows = [(group, value) for group, values in groups.items() for value in values] + [("nulls", None), ("two", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9999, 1.0]
+    found = {row.g: (row.n, row.quantiles) for row in bracketed_quantiles(df, "v", probs, "g", reach=reach).collect()}
+    assert set(found) == set(groups)
+    for group, values in groups.items():
+        assert found[group] == (len(values), pytest.approx([_linear_quantile(values, p) for p in probs], rel=1e-12))
+    assert bracketed_quantiles(df.where("false"), "v", probs, "g").isEmpty()
+
+
+def test_histogram_without_values_has_all_bins(spark):
+    empty = spark.createDataFrame([(None,)], "x double")
+    rows = stats.log_histogram(empty).orderBy("bin").collect()
+    assert [tuple(row) for row in rows] == [(bin, None, None, 0, None) for bin in range(20)]
+
+
 def test_row_digests_tell_rows_apart(spark):
     rows = [(None, "a"), ("a", None), ("a", None), ("", "a"), ("aa", ""), (None, None), ("a", "a")]
     df = spark.createDataFrame([(*row, value) for row in rows for value in (0.0, -0.0, None)], "a string, `b.c` string, d double")
