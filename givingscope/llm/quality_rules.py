@@ -113,7 +113,7 @@ def judge_documents(
     most_symbols: int = 10,
     most_capitals: int = 50,
     most_dup_lines: int = 30,
-    most_failing: float = 0.5,
+    most_above: float = 0.25,
 ) -> DataFrame:
     """Judge each document by its text and by the host that it comes from.
 
@@ -121,7 +121,8 @@ def judge_documents(
     ``most_repeated`` percent of them lie in repeated runs of three. It fails the style rules
     with over ``most_symbols`` symbols per hundred words, over ``most_capitals`` percent capitals
     among its characters or over ``most_dup_lines`` percent repeated lines. A host is rejected
-    if its rate of failing documents, see :func:`host_rates`, is over ``most_failing``. What
+    if its rate of failing documents, see :func:`host_rates`, is more than ``most_above`` over that
+    of the median host, so a corpus that fails a rule everywhere doesn't lose all its hosts. What
     passes all rules and comes from a host that stands is ``kept``.
 
     Returns a row for each input row. A null text counts as empty; documents without a host
@@ -136,7 +137,8 @@ def judge_documents(
     )
     judged = counted.withColumns({"base_failed": base, "failed": base | style})
     hosts = host_rates(judged.select("host", "failed")).select(F.col("host").alias("of_host"), "rate")
-    kept = ~F.col("failed") & (F.col("rate") <= most_failing)
+    usual = one_row(hosts.agg(F.percentile_approx("rate", 0.5).alias("rate")))["rate"]
+    kept = ~F.col("failed") & (F.col("rate") <= usual + most_above)
     return judged.join(hosts, F.col("host").eqNullSafe(F.col("of_host")), "left").select(
         F.col("id").alias(id),
         "n_words",

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import statistics
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ from givingscope.llm import packed_ids
 from givingscope.llm.language_model import score_texts
 from givingscope.llm.mixing import mix_sources
 from givingscope.llm.quality_classifier import classify_quality
-from givingscope.llm.quality_rules import judge_documents
+from givingscope.llm.quality_rules import host_rates, judge_documents
 from givingscope.llm.queries import tokenizer_file
 from givingscope.llm.repeated_passages import COVER, PERIOD, digest_kept, remove_repeats
 from givingscope.llm.sentence_pieces import PieceModel
@@ -74,6 +75,26 @@ def test_bad_host_is_rejected(spark):
     assert {row.doc_id for row in found if row.kept} == set(range(100, 190))
 
 
+def test_hosts_are_judged_by_what_is_usual(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    # Most documents fail at every host, and nearly all at one.
+    rows = [(i, good if i % 100 < (5 if i % 5 == 4 else 40) else "short", f"host{i % 5}") for i in range(2000)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    passing = {id for id, text, _ in rows if text == good}
+    assert {row.doc_id for row in found if row.kept} == {id for id in passing if id % 5 != 4}
+
+
+def test_host_rates(spark):
+    counts = {"a": (400, 40), "b": (1000, 150), "c": (3, 3), "d": (50, 30), None: (10, 0)}
+    rows = [(host, i < failures) for host, (documents, failures) in counts.items() for i in range(documents)]
+    rates = [failures / documents for documents, failures in counts.values()]
+    mean = statistics.fmean(rates)
+    explained = mean * (1 - mean) * statistics.fmean(1 / documents for documents, _ in counts.values())
+    weight = max(mean * (1 - mean) / max(statistics.pvariance(rates) - explained, 1e-4) - 1, 1)
+    found = {row.host: row.rate for row in host_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    assert found == {host: pytest.approx((bad + mean * weight) / (all + weight)) for host, (all, bad) in counts.items()}
+
+
 def test_mix_meets_targets(documents, texts):
     found = mix_sources(documents).collect()
     assert sorted(found) == sorted(mix_sources(documents.repartition(5)).collect())
