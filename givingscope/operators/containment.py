@@ -1,13 +1,46 @@
-"""Which texts hold which parts, as an equi-join."""
+"""Which texts hold which parts, as an equi-join, and a test that spares it most of its rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from givingscope.functions.rows import one_row
 
 
+#: The bits of :func:`maybe_among` are this many lists of this many numbers of 64 bits, 8 MB in all.
+SIDE = 1024
+
+
+def maybe_among(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a hash is in the column ``key`` (long) of ``keys``.
+
+    It is always true for those, and seldom for others while there are far fewer keys than bits. Each key
+    sets one bit of a table of fixed size, which reaches every task as a constant. So rows that an
+    equi-join would drop need not be shuffled for it.
+    """
+    numbers = keys.sparkSession.range(SIDE * SIDE).select((F.col("id") * 64).alias("key"), F.lit(0).cast("long").alias("bits"))
+    set_bits = keys.where("key is not null").select("key", F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bits"))
+    placed = numbers.unionByName(set_bits).select(_list_of("key").alias("list"), _number_of("key").alias("number"), "bits")
+    lists = placed.groupBy("list", "number").agg(F.bit_or("bits").alias("bits")).groupBy("list").agg(_in_order("number", "bits"))
+    table = one_row(lists.agg(_in_order("list", "bits")))["bits"]
+    return lambda key: F.getbit(table[_list_of(key)][_number_of(key)], key.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def _number_of(key: str | Column) -> Column:
+    return F.shiftright(key, 6).bitwiseAND(F.lit(SIDE - 1)).cast("int")
+
+
+def _list_of(key: str | Column) -> Column:
+    return F.shiftright(key, 16).bitwiseAND(F.lit(SIDE - 1)).cast("int")
+
+
+def _in_order(place: str, value: str) -> Column:
+    return F.array_sort(F.collect_list(F.struct(place, value)))[value].alias(value)
+
+
 def occurrences(texts: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs (``text``, ``part``) of the columns of these names where the part occurs in the text.
 

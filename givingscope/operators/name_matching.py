@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from givingscope.operators.containment import occurrences
+from givingscope.operators.containment import maybe_among, occurrences
 
 
 def comparable_name(name: str) -> Column:
@@ -30,11 +30,13 @@ def almost_equal(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Two texts one insertion, deletion or replacement apart are equal after dropping at most
     one character of each, so they meet in an equi-join on hashes of what is left. The edit
-    distance then decides.
+    distance then decides. Texts of ``right`` are shuffled only with hashes that may be of ``left``.
     """
     a = _with_keys(left.select("form").where("form <> ''").distinct(), "form")
     b = _with_keys(right.select(F.col("form").alias("other")).where("other <> ''").distinct(), "other")
-    pairs = a.join(b, "key").select("form", "other").distinct()
+    b = b.where(maybe_among(a.select("key"))(F.col("key")))
+    # A text has many keys: judged by the texts alone, one side would seem small enough to send to all tasks.
+    pairs = a.join(b.hint("merge"), "key").select("form", "other").distinct()
     return pairs.withColumn("edits", F.levenshtein("form", "other")).where("edits <= 1")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from givingscope.functions.dates import instant
 from givingscope.operators.history import donor_states
 from givingscope.operators.locations import standard_locations
-from givingscope.operators.name_matching import suggest_rules, unify_names
+from givingscope.operators.containment import maybe_among
+from givingscope.operators.name_matching import almost_equal, suggest_rules, unify_names
 from givingscope.operators.yearly import forecast_giving, yearly_totals
 from givingscope.plans.chain import DonorChain
 from givingscope.plans.report_jobs import segment_history
@@ -89,6 +90,23 @@ def test_names_spelled_almost_alike(spark):
     assert found == [(raw, known, edits, gifts) for raw, edits, gifts in names for known in ("Ida Moss", "Moss Ida")]
 
 
+def test_keys_of_names_are_not_sent_to_every_task(spark, capsys):
+    names = spark.createDataFrame([("ada lind",), ("bo ek",)], "form string")
+    pairs = almost_equal(names, names)
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [key#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert {(r.form, r.other, r.edits) for r in pairs.collect()} == {("ada lind", "ada lind", 0), ("bo ek", "bo ek", 0)}
+
+
+def test_hashes_among_keys(spark):
+    keys = spark.range(1000).select(F.xxhash64("id").alias("key"))
+    among = maybe_among(keys)
+    assert keys.where(among(F.col("key"))).count() == 1000
+    assert spark.range(1000, 101_000).where(among(F.xxhash64("id"))).count() < 100
+    assert spark.range(10).where(maybe_among(keys.limit(0))(F.xxhash64("id"))).count() == 0
+
+
 def test_people_who_share_a_name_are_told_apart(spark):
     donors = spark.createDataFrame(
         [("Al Fox", "al.fox1@x.test"), ("Al Fox", "office@x.test"), ("A. Fox", "home+al.fox1@y.test"), ("Al Fox (North)", "al.fox1@x.test"), (None, None)],
