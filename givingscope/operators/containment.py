@@ -46,6 +46,7 @@ def occurrences(texts: DataFrame, parts: DataFrame) -> DataFrame:
 
     Each text is cut into its substrings of every length that some part has, and these meet
     the parts as equal keys: work grows with texts x part lengths, not with texts x parts.
+    Only substrings that may be a part are shuffled.
     Case counts, nulls occur nowhere, and an empty part occurs in every text.
     """
     wanted = parts.select("part").where(F.col("part").isNotNull()).distinct()
@@ -55,4 +56,5 @@ def occurrences(texts: DataFrame, parts: DataFrame) -> DataFrame:
         "text", "size", F.explode(F.sequence(F.lit(1), F.length("text") - F.col("size") + 1)).alias("at")
     )
     cut = placed.select("text", F.substring(F.col("text"), F.col("at"), F.col("size")).alias("part"))
+    cut = cut.where(maybe_among(wanted.select(F.xxhash64("part").alias("key")))(F.xxhash64("part")))
     return cut.join(wanted, "part").select("text", "part").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from givingscope.functions.dates import instant
 from givingscope.operators.history import donor_states
 from givingscope.operators.locations import standard_locations
-from givingscope.operators.containment import maybe_among
+from givingscope.operators.containment import maybe_among, occurrences
 from givingscope.operators.name_matching import almost_equal, suggest_rules, unify_names
 from givingscope.operators.yearly import forecast_giving, yearly_totals
 from givingscope.plans.chain import DonorChain
@@ -107,6 +107,15 @@ def test_hashes_among_keys(spark):
     assert spark.range(10).where(maybe_among(keys.limit(0))(F.xxhash64("id"))).count() == 0
 
 
+def test_only_likely_parts_meet_in_the_join(spark, capsys):
+    texts = spark.createDataFrame([("ada.lind@example.org",), ("bo@example.org",), (None,)], "text string")
+    parts = spark.createDataFrame([("lind",), ("bo",), ("eva",), (None,)], "part string")
+    found = occurrences(texts, parts)
+    assert {tuple(r) for r in found.collect()} == {("ada.lind@example.org", "lind"), ("bo@example.org", "bo")}
+    found.explain()
+    assert "getbit" in capsys.readouterr().out
+
+
 def test_people_who_share_a_name_are_told_apart(spark):
     donors = spark.createDataFrame(
         [("Al Fox", "al.fox1@x.test"), ("Al Fox", "office@x.test"), ("A. Fox", "home+al.fox1@y.test"), ("Al Fox (North)", "al.fox1@x.test"), (None, None)],
