@@ -5,6 +5,7 @@ import re
 import pytest
 
 from givingscope.operators import identity
+from givingscope.operators.gifts import repeated_lines
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.plans.chain import DonorChain
 
@@ -40,3 +41,12 @@ def test_metrics_shuffle_no_gift_lines(spark, data_root, shuffles):
     assert chain.base_metrics.exceptAll(wanted).isEmpty() and wanted.exceptAll(chain.base_metrics).isEmpty()
     assert shuffles(chain.base_metrics, "trans_date") == shuffles(chain.base_metrics, "gift_ts") == 0
     assert shuffles(wanted, "trans_date") > 0
+
+
+def test_repeated_lines_group_only_likely_lines(spark, capsys):
+    columns = "trans_date string, family_name string, recurring string, description string, amount double, currency_type string, file_name string"
+    rows = [("1", "Jo", None, None, 0.0, "Cash", "b"), ("1", "Jo", None, None, -0.0, "Cash", "a"), ("1", "Jo", None, None, None, "Cash", "a")]
+    found = repeated_lines(spark.createDataFrame(rows, columns))
+    assert [(r.copies, r.files, r.first_file, r.last_file) for r in found.collect()] == [(2, 2, "a", "b")]
+    found.explain()
+    assert "getbit" in capsys.readouterr().out
