@@ -75,9 +75,22 @@ def apply_variants(lines: DataFrame, variants: DataFrame) -> DataFrame:
 def propagate_email_names(donors: DataFrame, gifts: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Profile and gift lines after disambiguation and email-variant propagation."""
     donors_d = disambiguate_donors(donors, rules)
-    gifts_d = disambiguate_gifts(gifts, rules)
     variants = email_name_variants(donors_d, rules)
-    return apply_variants(donors_d, variants), apply_variants(gifts_d, variants)
+    return apply_variants(donors_d, variants), _rename_gifts(gifts, rules, variants)
+
+
+def _rename_gifts(gifts: DataFrame, rules: DataFrame, variants: DataFrame) -> DataFrame:
+    """The gift lines of :func:`disambiguate_gifts` after :func:`apply_variants`, joined only once.
+
+    The variants are first applied to the few names that the payment rules give.
+    """
+    by_payment = payment_rules(rules).withColumnRenamed("payment_canonical", "family_name")
+    entries = F.collect_list(F.struct("pay_type_key", "family_name"))
+    told_apart = apply_variants(by_payment, variants).groupBy(F.col("pay_name_key").alias("_variant")).agg(F.map_from_entries(entries).alias("_by_payment"))
+    new_names = variants.join(told_apart, "_variant", "full")
+    joined = gifts.join(new_names, gifts["family_name"] == new_names["_variant"], "left")
+    new_name = F.coalesce(F.try_element_at("_by_payment", gifts["currency_type"]), "_canonical", gifts["family_name"])
+    return joined.select(*[new_name.alias(c) if c == "family_name" else gifts[c] for c in gifts.columns])
 
 
 def dedup_canonical(donors: DataFrame) -> DataFrame:

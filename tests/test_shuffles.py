@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from givingscope.operators import identity
+from givingscope.operators import identity, name_variants
 from givingscope.operators.gifts import repeated_lines
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.plans.chain import DonorChain
@@ -50,3 +50,12 @@ def test_repeated_lines_group_only_likely_lines(spark, capsys):
     assert [(r.copies, r.files, r.first_file, r.last_file) for r in found.collect()] == [(2, 2, "a", "b")]
     found.explain()
     assert "getbit" in capsys.readouterr().out
+
+
+def test_name_variants_shuffle_gift_lines_once(spark, shuffles):
+    gifts = spark.createDataFrame([("1", "Jo", "Check"), ("2", "Jo", "Cash"), ("3", "Jo C", None), ("4", None, "Cash"), ("5", "Al", "Cash")], LINE)
+    donors = spark.createDataFrame([("Jo C", "j@x"), ("Jo", "a@x"), (None, "j@x")], "family_name string, email string")
+    rules = spark.createDataFrame([("Jo", "Jo C", None, "Cash"), ("Joe", "Jo Z", "j@x", None)], RULE)
+    renamed = name_variants.propagate_email_names(donors, gifts, rules)[1]
+    assert shuffles(renamed, "trans_date") == 1
+    assert {r.trans_date: r.family_name for r in renamed.collect()} == {"1": "Jo", "2": "Jo Z", "3": "Jo Z", "4": None, "5": "Al"}
