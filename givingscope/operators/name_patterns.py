@@ -138,15 +138,13 @@ def apply_patterns(donors: DataFrame, gifts: DataFrame, patterns: DataFrame) ->
     emails = donors.select(F.col("email").alias("text"))
     by_email = _saved(fitting(emails, patterns.where("match_on = 'email'")).withColumnRenamed("text", "by"))
 
-    def renamed(lines: DataFrame, by: str, rules: DataFrame) -> DataFrame:
-        names = lines.select(F.col("family_name").alias("name"), F.col(by).alias("by")).distinct()
-        changed = tell_apart(names, rules)
-        joined = lines.join(changed, (F.col("family_name") == F.col("name")) & (F.col(by) == F.col("by")), "left")
-        return joined.select(*lines.columns, F.coalesce("new_name", "family_name").alias("canonical_name"))
+    def changed(lines: DataFrame, by: str, rules: DataFrame) -> DataFrame:
+        return tell_apart(lines.select(F.col("family_name").alias("name"), F.col(by).alias("by")).distinct(), rules)
 
     apart = patterns.where("old_name is not null").select("rule_no", "match_on", "old_name", "pattern", "new_name")
-    donors = renamed(donors, "email", apart.where("match_on = 'email'").join(by_email, "pattern"))
-    gifts = renamed(gifts, "currency_type", apart.where("match_on = 'payment'").withColumn("by", F.col("pattern")))
+    by_line = changed(donors, "email", apart.where("match_on = 'email'").join(by_email, "pattern"))
+    joined = donors.join(by_line, (F.col("family_name") == F.col("name")) & (F.col("email") == F.col("by")), "left")
+    donors = joined.select(*donors.columns, F.coalesce("new_name", "family_name").alias("canonical_name"))
 
     gather = patterns.where("old_name is null and match_on in ('email', 'address')").select("rule_no", "match_on", "pattern", "new_name")
     named = donors.where("canonical_name is not null").select(F.col("canonical_name").alias("name"), "email", "address_line_1").distinct()
@@ -155,11 +153,17 @@ def apply_patterns(donors: DataFrame, gifts: DataFrame, patterns: DataFrame) ->
     fitted = named.join(fits_email, "email").select("name", "rule_no").unionByName(named.join(fits_address, "address_line_1").select("name", "rule_no"))
     final = _saved(gather_names(fitted.distinct(), gather.select("rule_no", "new_name")))
 
-    def last(lines: DataFrame) -> DataFrame:
-        joined = lines.join(final, F.col("canonical_name") == F.col("name"), "left")
-        return joined.withColumn("canonical_name", F.coalesce("final", "canonical_name")).drop("name", "final")
-
-    return last(donors), last(gifts)
+    def last(names: DataFrame, column: str) -> DataFrame:
+        joined = names.join(final, F.col(column) == F.col("final_of"), "left")
+        return joined.withColumn(column, F.coalesce("final", column)).drop("final_of", "final")
+
+    # Names that payment rules give get their final name first, so that gift lines are joined only once.
+    final = final.withColumnRenamed("name", "final_of")
+    by_payment = last(changed(gifts, "currency_type", apart.where("match_on = 'payment'").withColumn("by", F.col("pattern"))), "new_name")
+    by_payment = by_payment.groupBy(F.col("name").alias("final_of")).agg(F.map_from_entries(F.collect_list(F.struct("by", "new_name"))).alias("by_payment"))
+    joined = gifts.join(final.join(by_payment, "final_of", "full"), F.col("family_name") == F.col("final_of"), "left")
+    new_name = F.coalesce(F.try_element_at("by_payment", "currency_type"), "final", "family_name")
+    return last(donors, "canonical_name"), joined.select(*gifts.columns, new_name.alias("canonical_name"))
 
 
 def renamed_lines(donors: DataFrame, gifts: DataFrame) -> DataFrame:

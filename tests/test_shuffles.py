@@ -7,6 +7,7 @@ import pytest
 from givingscope.operators import identity, name_variants
 from givingscope.operators.gifts import repeated_lines
 from givingscope.operators.metrics import donor_base_metrics
+from givingscope.operators.name_patterns import apply_patterns
 from givingscope.plans.chain import DonorChain
 
 LINE = "trans_date string, family_name string, currency_type string"
@@ -59,3 +60,13 @@ def test_name_variants_shuffle_gift_lines_once(spark, shuffles):
     renamed = name_variants.propagate_email_names(donors, gifts, rules)[1]
     assert shuffles(renamed, "trans_date") == 1
     assert {r.trans_date: r.family_name for r in renamed.collect()} == {"1": "Jo", "2": "Jo Z", "3": "Jo Z", "4": None, "5": "Al"}
+
+
+def test_name_patterns_shuffle_gift_lines_once(spark, shuffles):
+    gifts = spark.createDataFrame([("1", "Jo", "Check"), ("2", "Jo", "Cash"), ("3", "Jo C", None), ("4", None, "Cash")], LINE)
+    donors = spark.createDataFrame([("Jo C", "j@x", None), ("Al", "a@x", "1 Elm St")], "family_name string, email string, address_line_1 string")
+    rules = [(1, "payment", "Jo", "Cash", "Jo C"), (2, "email", None, "j@", "Jo Z")]
+    patterns = spark.createDataFrame(rules, "rule_no int, match_on string, old_name string, pattern string, new_name string")
+    renamed = apply_patterns(donors, gifts, patterns)[1]
+    assert shuffles(renamed, "trans_date") == 1
+    assert {r.trans_date: r.canonical_name for r in renamed.collect()} == {"1": "Jo", "2": "Jo Z", "3": "Jo Z", "4": None}
