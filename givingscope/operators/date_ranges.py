@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from givingscope.functions.dates import utc_date
 from givingscope.functions.numeric import MONEY
+from givingscope.session import checkpoint_dir
 
 EVERYONE = "all"
 
@@ -39,7 +40,10 @@ def range_totals(typed: DataFrame, segments: DataFrame, first: str, last: str) -
         .groupBy("segment", "before", "month")
         .agg(F.sum("gifts").alias("gifts"), F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("donors"))
     )
-    # From here on there are a few thousand rows for each segment, whatever the number of gifts.
+    # From here on there are a few thousand rows for each segment, whatever the number of gifts. They are read
+    # twice, the gifts only once.
+    checkpoint_dir(typed.sparkSession)
+    counted = counted.checkpoint(eager=True)
     start = F.explode(F.sequence(low, F.col("month"))).alias("start")
     new = F.when(F.col("start") > F.col("before"), F.col("donors")).otherwise(0)
     monthly = counted.select("*", start).select("segment", "start", "month", "gifts", "amount", new.alias("donors"))

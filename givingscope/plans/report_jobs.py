@@ -47,7 +47,7 @@ def monthly_trend_filtered(
 def dashboard_date_ranges(spark: SparkSession, source_dir: str, first: str = "2019-01-01", last: str = "2025-12-31") -> DataFrame:
     """Giving, gifts and donors for every range of months and every segment."""
     chain = DonorChain(spark, source_dir)
-    return date_ranges.range_totals(chain.typed_norm, chain.segmentation, first, last)
+    return date_ranges.range_totals(chain.gifts_saved, chain.segmentation, first, last)
 
 
 def campaign_response(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from givingscope.operators import identity, name_variants
-from givingscope.operators.gifts import repeated_lines
+from givingscope.operators.gifts import repeated_lines, typed_gifts, undated_gifts
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.operators.name_patterns import apply_patterns
 from givingscope.plans.chain import DonorChain
@@ -70,3 +70,23 @@ def test_name_patterns_shuffle_gift_lines_once(spark, shuffles):
     renamed = apply_patterns(donors, gifts, patterns)[1]
     assert shuffles(renamed, "trans_date") == 1
     assert {r.trans_date: r.canonical_name for r in renamed.collect()} == {"1": "Jo", "2": "Jo Z", "3": "Jo Z", "4": None}
+
+
+def test_dates_are_parsed_once(spark, capsys):
+    rows = [("2024-02-01T01:00:00+02:00", "Jo"), ("2024-02-30T01:00:00+02:00", "Al"), (" ", "Bo"), (None, "Cy")]
+    lines = spark.createDataFrame(rows, "trans_date string, family_name string").selectExpr("*", "1D as amount")
+    january = typed_gifts(lines).where("month(gift_ts) = 1 and year(gift_ts) between 2020 and 2024")
+    january.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+    assert [r.family_name for r in january.collect()] == ["Jo"]
+    assert {r.family_name: r.reason for r in undated_gifts(lines).collect()} == {"Al": "bad_date", "Bo": "missing_date", "Cy": "missing_date"}
+
+
+def test_gift_lines_are_read_once_for_features(spark, data_root, capsys):
+    now = DonorChain(spark, f"{data_root}/odd")
+    before = DonorChain(spark, f"{data_root}/odd", gift_filter="gift_ts < '2025-01-01'", same_gifts=now)
+    wanted = now.typed_norm.select("family_name", "gift_ts", "amount")
+    assert wanted.exceptAll(now.gifts_saved).isEmpty() and now.gifts_saved.exceptAll(wanted).isEmpty()
+    assert sorted(before.gifts_saved.inputFiles()) == sorted(now.gifts_saved.inputFiles())
+    now.features.explain("formatted")
+    assert "gift_records" not in capsys.readouterr().out
