@@ -27,8 +27,10 @@ def donor_states(typed: DataFrame, recent: int = RECENT_GAPS) -> DataFrame:
     ``month`` and ``next_month`` (null for the last) bound the time in which the state holds.
     Null names are one donor without a cadence.
     """
-    gifts = typed.select("family_name", "gift_ts", "amount", dates.utc_month("gift_ts").alias("month"))
-    donor_month = ["family_name", "month"]
+    # A key that is never null joins without another shuffle: the name after a mark, or nothing.
+    donor = F.coalesce(F.concat(F.lit("="), "family_name"), F.lit("")).alias("donor")
+    gifts = typed.select(donor, "gift_ts", "amount", dates.utc_month("gift_ts").alias("month"))
+    donor_month = ["donor", "month"]
     sums = gifts.groupBy(*donor_month).agg(F.sum(F.col("amount").cast(MONEY)).alias("monetary"), F.count("amount").alias("frequency"))
     # No more than the latest gifts of a month leave a task, however many the donor has.
     latest = Window.partitionBy(*donor_month).orderBy(F.col("gift_ts").desc())
@@ -38,15 +40,15 @@ def donor_states(typed: DataFrame, recent: int = RECENT_GAPS) -> DataFrame:
         .groupBy(*donor_month)
         .agg(F.sort_array(F.collect_list("gift_ts"), asc=False).alias("times"))
     )
-    times = times.select(F.col("family_name").alias("timed_name"), F.col("month").alias("timed_month"), "times")
-    months = sums.join(times, F.col("family_name").eqNullSafe(F.col("timed_name")) & (F.col("month") == F.col("timed_month")))
+    months = sums.join(times, donor_month)
 
-    by_month = Window.partitionBy("family_name").orderBy("month")
+    by_month = Window.partitionBy("donor").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The last gifts lie in as many months at most, since each of these months has one.
     last = F.flatten(F.collect_list("times").over(by_month.rowsBetween(-recent, Window.currentRow)))
     return months.select(
-        *donor_month,
+        F.when(F.col("donor") != "", F.substr("donor", F.lit(2))).alias("family_name"),
+        "month",
         F.lead("month").over(by_month).alias("next_month"),
         F.sum("monetary").over(so_far).cast("double").alias("monetary"),
         F.sum("frequency").over(so_far).alias("frequency"),
@@ -67,11 +69,7 @@ def segment_history(
     A donor is scored from the gifts before that day, against the quartiles of that day.
     Months before the first gift have no rows.
     """
-    checkpoint_dir(typed.sparkSession)
-    states = donor_states(typed).checkpoint(eager=True)
-    start, end = F.to_date(F.lit(first)), F.to_date(F.lit(last))
-    begins = F.greatest(F.add_months("month", 1), start)
-    ends = F.least(F.coalesce("next_month", end), end)
+    states = donor_states(typed)
     gaps = F.transform(
         F.sequence(F.lit(1), F.size("times") - 1), lambda i: dates.elapsed_days(F.get("times", i - 1), F.get("times", i))
     )
@@ -79,13 +77,23 @@ def segment_history(
     middle = F.size("gaps") - 1
     median = (F.get("gaps", F.floor(middle / 2).cast("int")) + F.get("gaps", F.ceil(middle / 2).cast("int"))) / 2
     monthly = F.col("is_recurring") & (F.col("median_recent_interval") < monthly_gap_days)
-    donors = (
-        states.where(begins <= ends)
-        .select("*", (F.col("frequency") > 1).alias("is_recurring"), gaps.alias("gaps"), begins.alias("begins"), ends.alias("ends"))
+    # A state is scored in many months, but its cadence is worked out once, before it is saved.
+    checkpoint_dir(typed.sparkSession)
+    scorable = (
+        states.select("*", (F.col("frequency") > 1).alias("is_recurring"), gaps.alias("gaps"))
         .withColumn("median_recent_interval", F.when(F.size("gaps") > 0, median))
         .withColumn("is_monthly", F.coalesce(monthly, F.lit(False)))
-        .withColumn("snapshot", F.explode(F.sequence("begins", "ends", F.expr("interval 1 month"))))
-        .withColumn("recency", F.datediff("snapshot", dates.utc_date(F.get("times", F.lit(0)))))
+        .withColumn("last_day", dates.utc_date(F.get("times", F.lit(0))))
+        .select("month", "next_month", "monetary", "frequency", "is_recurring", "median_recent_interval", "is_monthly", "last_day")
+        .checkpoint(eager=True)
+    )
+    start, end = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    begins = F.greatest(F.add_months("month", 1), start)
+    ends = F.least(F.coalesce("next_month", end), end)
+    donors = (
+        scorable.where(begins <= ends)
+        .withColumn("snapshot", F.explode(F.sequence(begins, ends, F.expr("interval 1 month"))))
+        .withColumn("recency", F.datediff("snapshot", "last_day"))
         .select("snapshot", "monetary", "frequency", "is_recurring", "median_recent_interval", "is_monthly", "recency")
     )
     values = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in BIN_FEATURES]

@@ -136,7 +136,7 @@ def giving_gains_and_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_history(spark: SparkSession, source_dir: str, first: str = "2019-02-01", last: str = "2026-01-01") -> DataFrame:
     """Donors and total giving per segment at the start of every month."""
     chain = DonorChain(spark, source_dir)
-    return history.segment_history(chain.typed_norm, first, last, chain.monthly_gap_days, chain.churn_days, chain.lapse_factor)
+    return history.segment_history(chain.gifts_saved, first, last, chain.monthly_gap_days, chain.churn_days, chain.lapse_factor)
 
 
 # -- statistics ---------------------------------------------------------------------------

@@ -6,6 +6,7 @@ import pytest
 
 from givingscope.operators import identity, name_variants
 from givingscope.operators.gifts import repeated_lines, typed_gifts, undated_gifts
+from givingscope.operators.history import donor_states
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.operators.name_patterns import apply_patterns
 from givingscope.plans.chain import DonorChain
@@ -90,3 +91,11 @@ def test_gift_lines_are_read_once_for_features(spark, data_root, capsys):
     assert sorted(before.gifts_saved.inputFiles()) == sorted(now.gifts_saved.inputFiles())
     now.features.explain("formatted")
     assert "gift_records" not in capsys.readouterr().out
+
+
+def test_monthly_states_join_without_another_shuffle(spark, shuffles):
+    rows = [("Jo", "2024-02-01", 5.0), (None, "2024-02-02", 2.0), ("", "2024-02-03", 3.0)]
+    typed = spark.createDataFrame(rows, "family_name string, day string, amount double")
+    states = donor_states(typed.selectExpr("family_name", "cast(day as timestamp) as gift_ts", "amount"))
+    assert shuffles(states, "times") == 1
+    assert {r.family_name: r.monetary for r in states.collect()} == {"Jo": 5.0, None: 2.0, "": 3.0}
