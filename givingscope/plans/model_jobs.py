@@ -155,6 +155,6 @@ def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     from givingscope.operators.reports import segment_migration as migration
 
     before_at = "2025-01-01T00:00:00Z"
-    before = DonorChain(spark, source_dir, as_of=before_at, gift_filter=F.col("gift_ts") < instant(before_at))
     after = DonorChain(spark, source_dir)
+    before = DonorChain(spark, source_dir, as_of=before_at, gift_filter=F.col("gift_ts") < instant(before_at), same_gifts=after)
     return migration(before.segmentation, after.segmentation)
