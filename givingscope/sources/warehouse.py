@@ -89,7 +89,8 @@ def read_exports(spark: SparkSession, path: str, known: StructType, required: li
         lines = reader.csv([_literal(heading["file"]) for heading in own])
         placed = lines.select(F.col("_metadata.file_path").alias("file_name"), F.array(*cells).alias("cells"))
         of_file = spark.createDataFrame([(heading["file"], heading["names"]) for heading in own], "file string, names array<string>")
-        rows = placed.join(of_file, F.col("file_name") == F.col("file"))
+        # One row for each file, so that no line needs to be shuffled.
+        rows = placed.join(F.broadcast(of_file), F.col("file_name") == F.col("file"))
         parts.append(rows.select(*[value(name).cast(kind).alias(name) for name, kind in wanted], "file_name"))
     nothing = spark.createDataFrame([], StructType(known.fields)).withColumn("file_name", F.lit(None).cast("string"))
     report = [

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from givingscope.operators import identity, name_variants
 from givingscope.operators.gifts import repeated_lines, typed_gifts, undated_gifts
@@ -10,6 +11,7 @@ from givingscope.operators.history import donor_states
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.operators.name_patterns import apply_patterns
 from givingscope.plans.chain import DonorChain
+from givingscope.sources.warehouse import read_exports
 
 LINE = "trans_date string, family_name string, currency_type string"
 RULE = "raw_name string, canonical_name string, raw_email string, payment_type string"
@@ -99,3 +101,11 @@ def test_monthly_states_join_without_another_shuffle(spark, shuffles):
     states = donor_states(typed.selectExpr("family_name", "cast(day as timestamp) as gift_ts", "amount"))
     assert shuffles(states, "times") == 1
     assert {r.family_name: r.monetary for r in states.collect()} == {"Jo": 5.0, None: 2.0, "": 3.0}
+
+
+def test_lines_of_exports_are_not_shuffled(spark, shuffles, tmp_path):
+    (tmp_path / "a.csv").write_text("Family Name,amount\nJo,1\n")
+    (tmp_path / "b.csv").write_text("AMOUNT,family name\n2,Al\n")
+    lines, _ = read_exports(spark, str(tmp_path), StructType.fromDDL("family_name string, amount double"), ["amount"])
+    assert shuffles(lines, "cells") == 0
+    assert {r.family_name: r.amount for r in lines.collect()} == {"Jo": 1.0, "Al": 2.0}
