@@ -14,7 +14,7 @@ from givingscope.operators import cadence, gifts, identity, metrics, rfm
 from givingscope.operators.donor_state import donor_state, metrics_of_state
 from givingscope.plans.chain import DonorChain, write_data_tests
 from givingscope.schemas import GIFT_COLUMNS, PROFILE_COLUMNS
-from givingscope.session import new_run_dir
+from givingscope.session import hash_joins, new_run_dir
 from givingscope.sources import landing
 from givingscope.sources.versions import Load, open_tables
 from givingscope.sources.warehouse import read_export_csv, read_exports
@@ -204,7 +204,8 @@ def run_full_refresh(spark: SparkSession, source_dir: str, root: str | None = No
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the full chain and report the row count of every table it wrote."""
-    written = run_full_refresh(spark, source_dir)
+    with hash_joins(spark):
+        written = run_full_refresh(spark, source_dir)
     counts = [(name, written[name].count()) for name in TABLE_ORDER]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

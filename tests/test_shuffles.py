@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from givingscope.operators import identity, name_variants
+from givingscope.operators.cadence import recent_intervals
 from givingscope.operators.gifts import repeated_lines, typed_gifts, undated_gifts
 from givingscope.operators.history import donor_states
 from givingscope.operators.metrics import donor_base_metrics
 from givingscope.operators.name_patterns import apply_patterns
 from givingscope.plans.chain import DonorChain
+from givingscope.schemas import PROFILE_COLUMNS
+from givingscope.session import hash_joins
 from givingscope.sources.warehouse import read_exports
 
 LINE = "trans_date string, family_name string, currency_type string"
@@ -109,3 +112,29 @@ def test_lines_of_exports_are_not_shuffled(spark, shuffles, tmp_path):
     lines, _ = read_exports(spark, str(tmp_path), StructType.fromDDL("family_name string, amount double"), ["amount"])
     assert shuffles(lines, "cells") == 0
     assert {r.family_name: r.amount for r in lines.collect()} == {"Jo": 1.0, "Al": 2.0}
+
+
+def test_name_rules_do_not_sort_gift_lines(spark, shuffles, capsys):
+    gifts = spark.createDataFrame([("1", "Jo", "Check"), ("2", "Jo", "Cash"), ("3", None, "Cash")], LINE)
+    rules = spark.createDataFrame([("Jo", "Jo B", None, None), ("Jo", "Jo C", "c@x", "Cash")], RULE)
+    with hash_joins(spark):
+        named = identity.normalize_transactions(gifts, rules)
+        assert {r.trans_date: r.family_name for r in named.collect()} == {"1": "Jo B", "2": "Jo C", "3": None}
+        named.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in final
+    assert spark.conf.get("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", None) is None
+
+
+def test_donor_medians_build_no_maps(spark, capsys):
+    days = {"Jo": [1, 2, 4, 11, 31], "Al": [5, 5], "Bo": [7], None: [8, 9]}
+    rows = [(name, f"2024-01-{day:02}", float(day)) for name, given in days.items() for day in given] + [("Bo", "2024-01-07", None)]
+    typed = spark.createDataFrame(rows, "family_name string, day string, amount double").selectExpr("family_name", "cast(day as timestamp) as gift_ts", "amount")
+    profiles = spark.createDataFrame([], ", ".join(f"{column} string" for column in PROFILE_COLUMNS))
+    metrics, cadence = donor_base_metrics(typed, profiles), recent_intervals(typed)
+    metrics.explain()
+    cadence.explain()
+    plans = capsys.readouterr().out
+    assert "ObjectHashAggregate" not in plans
+    assert {r.family_name: r.med_amount for r in metrics.collect()} == {"Jo": 4.0, "Al": 5.0, "Bo": 7.0, None: 8.5}
+    assert {r.family_name: r.median_recent_interval for r in cadence.collect()} == {"Jo": 7.0, "Al": 0.0, "Bo": 0.0}
